@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,12 +138,15 @@ def build_cell_index(polys: DataFrame, id_col: str, attrs: list[str], cell_size:
                  "array<struct<ax:double,ay:double,bx:double,by:double>>"))))
     attr_df = base.select(*keep)
     entries = cells.join(attr_df, id_col)
+    # The index is bounded by the polygon layers (fixed-size inputs) and is
+    # read twice, to measure it and to join it, so it is kept once built.
     return (entries.groupBy("cx", "cy")
             .agg(F.collect_list(F.struct(*keep, "parity", "edges")).alias("entries"))
             .select(cell_key(F.col("cx"), F.col("cy")).alias("cell_key"),
                     (F.lit(ORIGIN_X) + F.col("cx") * s).alias("x0"),
                     (F.lit(ORIGIN_Y) + F.col("cy") * s).alias("y0"),
-                    "entries"))
+                    "entries")
+            .persist(StorageLevel.MEMORY_AND_DISK))
 
 
 # ------------------------------------------------------------ point tests
@@ -222,4 +226,5 @@ def match_entries(mode: str = "within", px: str = "x", py: str = "y") -> Column:
 def layer_polygons(boundary: DataFrame, layers: list[str] | None = None) -> DataFrame:
     """Boundary rows with their geometry decoded to the nested-array form."""
     df = boundary if layers is None else boundary.filter(F.col("layer").isin(layers))
-    return df.withColumn("poly", G.wkb_to_poly("geom_wkb"))
+    # Decoded once and kept: the layer is read for cell sizing and indexing.
+    return df.withColumn("poly", G.wkb_to_poly("geom_wkb")).persist(StorageLevel.MEMORY_AND_DISK)

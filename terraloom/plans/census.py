@@ -17,6 +17,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -118,7 +119,8 @@ def correspondence_polygons(rel: Release) -> DataFrame:
     se = layers.electorates_in_effect(rel).select(
         "gid", F.concat(F.lit("se_"), F.col("house")).alias("tag_layer"), "bdy_pid", "geom_wkb")
     u = base.unionByName(se).withColumn("key", F.concat_ws("|", F.col("gid").cast("string"), "tag_layer"))
-    return u.withColumn("poly", G.wkb_to_poly("geom_wkb")).drop("geom_wkb")
+    # Decoded once and kept: the polygons are read for cell sizing and indexing.
+    return u.withColumn("poly", G.wkb_to_poly("geom_wkb")).drop("geom_wkb").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def block_correspondence(rel: Release) -> DataFrame:

@@ -333,8 +333,26 @@ def tile_elevation(spark: SparkSession, root: str) -> DataFrame:
     return build_tiles(point_tiles(geo))
 
 
-def address_elevation(spark: SparkSession, root: str) -> DataFrame:
-    """Ground elevation under each live principal address."""
+def stand_in_elevation(pts: DataFrame, lon: str = "longitude", lat: str = "latitude",
+                       out: str = "elevation") -> DataFrame:
+    """Value of the stand-in raster cell under each point; points off the raster drop.
+
+    The stand-in raster is defined cell by cell, so its value is computed
+    from the cell index directly; this equals the value `sample_raster`
+    reads from the stored tiles, without building or shuffling them.
+    """
+    i, j = cell_index(F.col(lon), F.col(lat))
+    return (pts.withColumn("__i", i).withColumn("__j", j).filter(on_raster(F.col("__i"), F.col("__j")))
+            .withColumn(out, raster_value(F.col("__i"), F.col("__j"))).drop("__i", "__j"))
+
+
+def address_elevation(spark: SparkSession, root: str, tiles: DataFrame | None = None) -> DataFrame:
+    """Ground elevation under each live principal address.
+
+    With `tiles` (a stored tile table shaped like `tile_elevation`'s) the
+    value is read from the tile under each point by an equi-join on the
+    tile key; without, the stand-in raster is evaluated per cell.
+    """
     pts = points(Release(spark, root)).select("address_pid", "longitude", "latitude")
-    tiles = build_tiles(point_tiles(pts))
-    return sample_raster(pts, tiles).select("address_pid", "longitude", "latitude", "elevation")
+    found = sample_raster(pts, tiles) if tiles is not None else stand_in_elevation(pts)
+    return found.select("address_pid", "longitude", "latitude", "elevation")

@@ -147,10 +147,9 @@ def interpolate_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 def adjusted_grid(rel: Release) -> DataFrame:
     g = interpolated_grid(rel)
-    tiles = points.build_tiles(points.point_tiles(g.select("longitude", "latitude")))
-    with_ground = points.sample_raster(g, tiles, out="ground")
+    i, j = points.cell_index(F.col("longitude"), F.col("latitude"))
     # Grid points off the raster keep their row with no ground value.
-    g = g.join(with_ground.select("longitude", "latitude", "ground"), ["longitude", "latitude"], "left")
+    g = g.withColumn("ground", F.when(points.on_raster(i, j), points.raster_value(i, j)))
     return g.withColumn("air_temp_adjusted",
                         F.col("air_temp") + (F.col("altitude") - F.col("ground")) / LAPSE_METRES_PER_DEGREE)
 

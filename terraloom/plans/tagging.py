@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -86,7 +87,8 @@ def tag_polygons(rel: Release) -> DataFrame:
     # A state electorate in effect for both houses would repeat its gid;
     # the index key is (gid, tag_layer).
     u = base.unionByName(se).withColumn("key", F.concat_ws("|", F.col("gid").cast("string"), "tag_layer"))
-    return u.withColumn("poly", SJ.G.wkb_to_poly("geom_wkb")).drop("geom_wkb")
+    # Decoded once and kept: the polygons are read for cell sizing and indexing.
+    return u.withColumn("poly", SJ.G.wkb_to_poly("geom_wkb")).drop("geom_wkb").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def principal_tags(rel: Release, principals: DataFrame) -> DataFrame:

@@ -41,3 +41,11 @@ def test_quota_allocation_repeats_evenly(spark):
     c = [r.cand_id for r in rows if r.mb_2021_code == "C"]
     assert len(b) == 8 and sorted(b.count(x) for x in set(b)) == [2, 3, 3]
     assert len(c) == 4 and len(set(c)) == 4
+
+
+def test_tiles_and_rule_give_the_same_elevation(spark, small):
+    from terraloom.plans import points
+    tiles = points.tile_elevation(spark, small)
+    via_tiles = {r.address_pid: r.elevation for r in points.address_elevation(spark, small, tiles).collect()}
+    direct = {r.address_pid: r.elevation for r in points.address_elevation(spark, small).collect()}
+    assert via_tiles == direct and len(direct) > 0
