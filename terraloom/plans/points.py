@@ -320,7 +320,9 @@ def sample_raster(pts: DataFrame, tiles: DataFrame, lon: str = "longitude", lat:
     keyed = point_tiles(pts, lon, lat)
     idx = ((F.col("height") - 1 - (F.col("__j") - F.col("tile_y") * TILE)) * F.col("width")
            + (F.col("__i") - F.col("tile_x") * TILE) + 1)
-    return (keyed.join(tiles, ["tile_x", "tile_y"])
+    # Tiles hold 16k cells each and Spark cannot size UDF-built arrays, so
+    # the join shuffles both sides on the tile key rather than broadcasting.
+    return (keyed.join(tiles.hint("shuffle_merge"), ["tile_x", "tile_y"])
             .withColumn(out, F.element_at("cell_values", idx.cast("int")))
             .drop("__i", "__j", "tile_x", "tile_y", "origin_lon", "origin_lat", "cell_size",
                   "width", "height", "cell_values"))
