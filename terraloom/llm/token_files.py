@@ -64,8 +64,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
                 ], ["doc_id", "n_tokens", "part", "start_in_part", "ids"])
                 before += int(bounds[-1])
 
-    (docs.select("doc_id", "text").orderBy("doc_id", "text").mapInArrow(encode, SCHEMA)
-     .write.options(**WRITER).parquet(path))
+    # Ranges are cut by id alone: a sample of the sort keys goes to the driver.
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions(
+        "doc_id", "text")
+    ordered.mapInArrow(encode, SCHEMA).write.options(**WRITER).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -75,10 +77,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     columns are read.
     """
     files = spark.read.schema(SCHEMA).parquet(path)
-    # One row per written part; a window over that few rows gives each part its offset.
+    # One row per written part, which is small however large the parts are: a window over these
+    # rows gives each part its offset, and all tasks get them.
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     parts = parts.selectExpr("part", "sum(n) OVER (ORDER BY part) - n AS before")
-    return files.join(parts, "part").select(
+    return files.join(F.broadcast(parts), "part").select(
         "doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids")
 
 
