@@ -54,7 +54,7 @@ class WindowGru:
         pooled = np.einsum("tw,tdwu->wdu", weight, states)
         return np.einsum("wdu,du->w", pooled, p["out"]) + p["offset"], states, weight, pooled
 
-    def log_odds(self, x: np.ndarray, real: np.ndarray, windows: int = 8192) -> np.ndarray:
+    def log_odds(self, x: np.ndarray, real: np.ndarray, windows: int = 4096) -> np.ndarray:
         """Log-odds of each window, some thousand windows at a time."""
         parts = [self._run(x[:, k:k + windows], real[:, k:k + windows])[0]
                  for k in range(0, x.shape[1], windows)]
@@ -90,8 +90,8 @@ class WindowGru:
             carry = carry * keep + recurrent @ p["state"].transpose(0, 2, 1)
         return g
 
-    def fit(self, x: np.ndarray, real: np.ndarray, labels: np.ndarray, steps: int = 150,
-            batch: int = 512, rate: float = 0.02, seed: int = 3) -> None:
+    def fit(self, x: np.ndarray, real: np.ndarray, labels: np.ndarray, steps: int = 120,
+            batch: int = 384, rate: float = 0.02, seed: int = 3) -> None:
         """Gradient steps (Adam) on random batches of windows, half of each label."""
         rng = np.random.default_rng(seed)
         groups = [np.flatnonzero(labels == k) for k in (0, 1)]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 # Rows of each label value that a classifier is fitted on, and the longest text among them.
 ROWS_PER_LABEL = 1500
-LONGEST_TEXT = 20_000
+LONGEST_TEXT = 8_000
 
 
 def fold(folds: int) -> Column:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from terraloom.llm.crf import LineCrf, fit_from_documents
 from terraloom.llm.labelled import fold, labelled_sample
-from terraloom.llm.lines import Lines, describe
-from terraloom.llm.textarrays import map_texts
+from terraloom.llm.lines import describe, line_features
+from terraloom.llm.textarrays import map_texts, slices
 
 GOOD_FROM = 0.7
 FOLDS, HELD_OUT = 4, 2
@@ -30,7 +30,9 @@ class LineQuality:
     slope: float = 1.0
     middle: float = 0.0
 
-    def average(self, lines: Lines) -> np.ndarray:
+    def average(self, texts: list[str]) -> np.ndarray:
+        """Mean probability of a text's lines, weighted by their words."""
+        lines = describe(texts)
         share = self.field.marginals(lines.features, lines.line_bounds)
         weight = np.maximum(lines.line_words, 0.01)  # a text without words still has a line
         return (np.add.reduceat(share * weight, lines.line_bounds[:-1])
@@ -38,7 +40,7 @@ class LineQuality:
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Quality between 0 and 1 for each text."""
-        return 0.5 + 0.5 * np.tanh(0.5 * self.slope * (self.average(describe(texts)) - self.middle))
+        return 0.5 + 0.5 * np.tanh(0.5 * self.slope * (self.average(texts) - self.middle))
 
 
 def fit_line_quality(docs: DataFrame, labels: DataFrame) -> LineQuality:
@@ -48,11 +50,12 @@ def fit_line_quality(docs: DataFrame, labels: DataFrame) -> LineQuality:
     weighing the same. Without both labels the average itself decides.
     """
     sample = labelled_sample(docs, labels.where(fold(FOLDS) != HELD_OUT), "quality")
-    lines, good = describe(sample["text"].tolist()), sample["label"].to_numpy()
+    texts, good = sample["text"].tolist(), sample["label"].to_numpy()
+    features, bounds = line_features(texts)
     if sample["label"].nunique() < 2:
-        return LineQuality(LineCrf(np.zeros(lines.features.shape[1]), np.zeros((2, 2))))
-    model = LineQuality(fit_from_documents(lines.features, lines.line_bounds, good))
-    average = model.average(lines)
+        return LineQuality(LineCrf(np.zeros(features.shape[1]), np.zeros((2, 2))))
+    model = LineQuality(fit_from_documents(features, bounds, good))
+    average = np.concatenate([model.average(texts[a:b]) for a, b in slices(texts)])
     order = np.argsort(average)
     wrong = (np.append(0, np.cumsum(good[order])) / good.sum()
              + np.append(np.cumsum((1 - good[order])[::-1])[::-1], 0) / (1 - good).sum())

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from terraloom.llm.textarrays import code_points, mix, span_hashes, window_hashes, word_spans
+from terraloom.llm.textarrays import (code_points, mix, slices, span_hashes, window_hashes,
+                                      word_spans)
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -113,3 +114,10 @@ def describe(texts: list[str]) -> Lines:
 
     return Lines(per_text(words), per_text(chars), per_text(symbols), per_text(dup),
                  per_text(repeated), line_bounds, words, features)
+
+
+def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Features of the lines of many texts, and the lines before each text, slice by slice."""
+    parts = [describe(texts[begin:end]) for begin, end in slices(texts)] or [describe([""])]
+    counts = np.concatenate([np.diff(p.line_bounds) for p in parts])
+    return np.concatenate([p.features for p in parts]), np.append(0, np.cumsum(counts))

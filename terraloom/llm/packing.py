@@ -26,7 +26,6 @@ from terraloom.llm.tokens import encoder, tokenizer_path
 WINDOW = 1024
 END_ID = 0
 SHORTEST_TIER = 128
-ENCODE_CHARS = 4_000_000
 # Tokens of one optimiser step: sequences are dealt to steps until a step holds so many.
 STEP_TOKENS = 1 << 19
 
@@ -127,7 +126,7 @@ def pack_documents(docs: DataFrame, window: int = WINDOW, tokenizer: str | None
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             doc_ids = batch.column("doc_id").to_pylist()
-            for begin, end in slices(texts, ENCODE_CHARS):
+            for begin, end in slices(texts):
                 ids, bounds = encoder(tokenizer).encode(texts[begin:end])
                 ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
                 bounds = (bounds + np.arange(len(bounds))).tolist()

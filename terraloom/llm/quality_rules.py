@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terraloom.llm.crf import LineCrf, fit_from_documents
 from terraloom.llm.labelled import fold, labelled_sample
-from terraloom.llm.lines import describe
+from terraloom.llm.lines import describe, line_features
 from terraloom.llm.textarrays import filter_texts, map_texts
 
 LEAST_WORDS = 10
@@ -31,10 +31,10 @@ def fit_line_marks(docs: DataFrame, labels: DataFrame) -> LineCrf:
     size of the sample. Without both kinds of label every line counts as content.
     """
     sample = labelled_sample(docs, labels.where(fold(4) != 2), "quality")
-    lines = describe(sample["text"].tolist())
+    features, bounds = line_features(sample["text"].tolist())
     if sample["label"].nunique() < 2:
-        return LineCrf(np.eye(1, lines.features.shape[1])[0], np.zeros((2, 2)))
-    return fit_from_documents(lines.features, lines.line_bounds, sample["label"].to_numpy())
+        return LineCrf(np.eye(1, features.shape[1])[0], np.zeros((2, 2)))
+    return fit_from_documents(features, bounds, sample["label"].to_numpy())
 
 
 def _judge(texts: list[str], model: LineCrf, least_share: float) -> list[np.ndarray]:

@@ -7,7 +7,6 @@ cost a few array operations a batch instead of Python calls for every word.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -46,14 +45,17 @@ def word_spans(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-@functools.cache
-def _powers(size: int, inverse: bool) -> np.ndarray:
-    """Powers of the hash base, or of its inverse modulo 2 ** 64."""
-    base = pow(int(_BASE), -1, 1 << 64) if inverse else int(_BASE)
-    powers = np.full(size, base, np.uint64)
-    powers[0] = 1
-    with np.errstate(over="ignore"):
-        return np.cumprod(powers, out=powers)
+# Powers of the hash base and of its inverse modulo 2 ** 64, as far as needed until now.
+_POWERS: dict[int, np.ndarray] = {}
+
+
+def _powers(base: int, size: int) -> np.ndarray:
+    if len(_POWERS.get(base, ())) < size:
+        powers = np.full(1 << (size - 1).bit_length(), base, np.uint64)
+        powers[0] = 1
+        with np.errstate(over="ignore"):
+            _POWERS[base] = np.cumprod(powers, out=powers)
+    return _POWERS[base]
 
 
 class SpanHasher:
@@ -61,11 +63,10 @@ class SpanHasher:
 
     def __init__(self, codes: np.ndarray):
         n = len(codes)
-        size = 1 << n.bit_length()  # few sizes, so that the powers are made once
-        self.inverse = _powers(size, True)
+        self.inverse = _powers(pow(int(_BASE), -1, 1 << 64), n + 1)
         self.sums = np.zeros(n + 1, np.uint64)
         with np.errstate(over="ignore"):
-            np.cumsum(mix(codes + np.uint32(1)) * _powers(size, False)[:n], out=self.sums[1:])
+            np.cumsum(mix(codes + np.uint32(1)) * _powers(int(_BASE), n + 1)[:n], out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         with np.errstate(over="ignore"):

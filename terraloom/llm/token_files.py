@@ -21,7 +21,6 @@ from terraloom.llm.textarrays import slices
 from terraloom.llm.tokens import encoder, tokenizer_path
 
 END_ID = 2
-ENCODE_CHARS = 4_000_000
 
 # Row groups of 32 MB with pages of 256 KB: one document's ids cost a page or two to read, and
 # the column index holds each page's smallest and largest document id.
@@ -52,7 +51,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            for begin, end in slices(texts, ENCODE_CHARS):
+            for begin, end in slices(texts):
                 ids, bounds = encoder(tokenizer).encode(texts[begin:end])
                 ids = np.insert(ids, bounds[1:], end_id).astype(np.int32)
                 bounds = bounds + np.arange(len(bounds))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from terraloom.llm.gru import WindowGru
 from terraloom.llm.labelled import fold, labelled_sample
-from terraloom.llm.textarrays import (code_points, filter_texts, map_texts, mix,
+from terraloom.llm.textarrays import (code_points, filter_texts, map_texts, mix, slices,
                                       span_hashes)
 
 TOXIC_FROM = 0.7
@@ -27,6 +27,8 @@ BUCKETS = 1 << 18
 LETTERS = 5
 RARE = 0.7
 PARTS = 4
+# How much worse it is to call a clean document toxic than to miss a toxic one.
+CLEAN_WEIGHT = 3
 # Characters scored at a time; their windows take about 100 bytes for each.
 SCORED_CHARS = 1_000_000
 
@@ -75,6 +77,17 @@ def read_words(texts: list[str]) -> Words:
                  np.searchsorted(starts, text_starts))
 
 
+def _read_all(texts: list[str]) -> Words:
+    """The words of many texts, read slice by slice and kept in little memory."""
+    parts = [read_words(texts[a:b]) for a, b in slices(texts, SCORED_CHARS)] or [read_words([""])]
+    runs = np.cumsum([0] + [len(p.runs) for p in parts])
+    counts = np.concatenate([np.diff(p.bounds) for p in parts])
+    return Words(*(np.concatenate([getattr(p, name).astype(np.int32) for p in parts])
+                   for name in ("word", "prefix", "runs")),
+                 np.concatenate([p.run_starts + before for p, before in zip(parts, runs)]),
+                 np.append(0, np.cumsum(counts)))
+
+
 def _windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word numbers of all windows, which of them are real, and the windows before each text."""
     words = np.diff(bounds)
@@ -124,13 +137,13 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 2) -> ToxicityModel
     the sample, so that they look as they will in new texts. Only whole documents are labelled:
     each round trains on every document's worst window under the model so far.
     """
-    words = read_words(texts)
-    owner = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+    words = _read_all(texts)
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(words.bounds))
     run_owner = np.repeat(owner, np.diff(np.append(words.run_starts, len(words.runs))))
     part = np.arange(len(texts)) % PARTS
 
     def evidence(buckets: np.ndarray, of: np.ndarray, left_out: int = -1) -> np.ndarray:
-        pairs = np.unique(of * BUCKETS + buckets)
+        pairs = np.unique(of * np.int64(BUCKETS) + buckets)
         used = [(toxic == k) & (part != left_out) for k in (0, 1)]
         # the same small rate is added to both, so that unseen buckets speak for neither
         least = RARE / max(1, min(u.sum() for u in used))
@@ -150,6 +163,7 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 2) -> ToxicityModel
         others = ToxicityModel(evidence(words.word, owner, k), evidence(words.runs, run_owner, k),
                                model.network)
         x[own] = others.inputs(words)[own]
+    del run_owner
     places, real, before = _windows(words.bounds)
     inputs = x[np.minimum(places, len(x) - 1)] * real[..., None]
     odds = inputs.max(axis=0).sum(axis=1)
@@ -162,7 +176,7 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 2) -> ToxicityModel
     worst = np.maximum.reduceat(odds, before[:-1])
     order = np.argsort(worst)
     wrong = (np.append(0, np.cumsum(toxic[order])) / n[1]
-             + np.append(np.cumsum((1 - toxic[order])[::-1])[::-1], 0) / n[0])
+             + CLEAN_WEIGHT * np.append(np.cumsum((1 - toxic[order])[::-1])[::-1], 0) / n[0])
     edges = np.concatenate([[worst.min() - 1], worst[order], [worst.max() + 1]])
     best = np.flatnonzero(wrong <= wrong.min() + 1e-12)
     cut = best[np.argmax(edges[best + 1] - edges[best])]
