@@ -16,13 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from terraloom.llm.storage import size_in_bytes
-from terraloom.llm.textarrays import (code_points, map_texts, span_hashes, window_hashes,
-                                      word_spans)
+from terraloom.llm.textarrays import code_points, map_texts, window_hashes, word_hashes, word_spans
 
 ORDER = 3
 BACKOFF = 0.4
 LEAST_COUNT = 2  # rarer n-grams of two or more words count as unseen
-CHUNK_BYTES = 6 << 20  # of the table's size as stored
+CHUNK_BYTES = 4 << 20  # of the table's size as stored
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -40,10 +39,7 @@ class _Chunk:
     """The n-grams of a chunk's texts."""
 
     def __init__(self, texts: list[str | None], order: int):
-        codes, text_starts = code_points([t or "" for t in texts])
-        starts, ends = word_spans(codes)
-        words = span_hashes(codes, starts, ends)
-        self.bounds = np.searchsorted(starts, text_starts)
+        words, self.bounds = word_hashes([t or "" for t in texts])
         self.text = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
         self.grams, self.ends = [], []
         for n in range(1, order + 1):

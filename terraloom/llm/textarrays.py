@@ -103,6 +103,17 @@ def slices(texts: list[str], chars: int = SLICE_CHARS) -> Iterator[tuple[int, in
         yield begin, len(texts)
 
 
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, and the words before each text, slice by slice."""
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for begin, end in slices(texts):
+        codes, text_starts = code_points(texts[begin:end])
+        starts, ends = word_spans(codes)
+        hashes.append(span_hashes(codes, starts, ends))
+        counts.append(np.diff(np.searchsorted(starts, text_starts)))
+    return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
+
+
 def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch, list[str]], pa.RecordBatch],
               schema: str, column: str = "text", chars: int = SLICE_CHARS) -> DataFrame:
     """Apply `work` to slices of rows and their texts (NULL: empty), batch by batch."""
