@@ -15,13 +15,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from terraloom.llm.storage import size_in_bytes
 from terraloom.llm.textarrays import code_points, map_texts, window_hashes, word_hashes, word_spans
 
 ORDER = 3
 BACKOFF = 0.4
 LEAST_COUNT = 2  # rarer n-grams of two or more words count as unseen
-CHUNK_BYTES = 4 << 20  # of the table's size as stored
+CHUNK_WORDS = 1_000_000
+# N-gram hashes have so many bits more than it takes to number all n-grams: the chance that one is
+# taken for another stays under one in a million, and no byte more than needed is moved.
+SPARE_BITS = 20
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -38,22 +40,17 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
 class _Chunk:
     """The n-grams of a chunk's texts."""
 
-    def __init__(self, texts: list[str | None], order: int):
+    def __init__(self, texts: list[str | None], order: int, bits: int):
         words, self.bounds = word_hashes([t or "" for t in texts])
         self.text = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
         self.grams, self.ends = [], []
         for n in range(1, order + 1):
             grams = window_hashes(words, n)
             inside = np.flatnonzero(self.text[:len(grams)] == self.text[n - 1:][:len(grams)])
-            self.grams.append(grams[inside])
+            self.grams.append(grams[inside] >> np.uint64(64 - bits))
             self.ends.append(inside + n - 1)  # the word that each n-gram predicts
         self.all = np.concatenate(self.grams)
 
-    def buckets(self, keys: np.ndarray, count: int) -> np.ndarray:
-        """Where each bucket starts among sorted keys; buckets are equal ranges of hashes."""
-        edges = np.array([(b << 64) // count for b in range(count)], np.uint64)
-        return np.append(np.searchsorted(keys, edges), len(keys))
-
 
 def _totals(requests: pa.Table, least: int) -> pa.Table:
     """Add up one bucket's counts, and answer each chunk in the order of its n-grams."""
@@ -82,14 +79,16 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
     words = map_texts(docs, lambda rows, texts: pa.RecordBatch.from_arrays(
         [pa.array([len(word_spans(code_points(texts)[0])[0])])], ["n"]), "n long")
     total = words.agg(F.sum("n")).first()[0] or 0
-    chunks = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                 size_in_bytes(docs) // CHUNK_BYTES)
+    bits = min(64, SPARE_BITS + (order * total).bit_length())
+    chunks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // CHUNK_WORDS)
     spread = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int"))
 
     def ask(rows: pa.Table) -> pa.Table:
-        chunk = _Chunk(rows["text"].to_pylist(), order)
+        chunk = _Chunk(rows["text"].to_pylist(), order, bits)
         keys, counts = np.unique(chunk.all, return_counts=True)
-        edges = chunk.buckets(keys, chunks)
+        # buckets are equal ranges of hashes
+        edges = np.array([(b << bits) // chunks for b in range(chunks)], np.uint64)
+        edges = np.append(np.searchsorted(keys, edges), len(keys))
         some = np.flatnonzero(np.diff(edges))
         counts = counts.astype(np.uint32)
         steps = [np.diff(keys[edges[b]:edges[b + 1]], prepend=np.uint64(0)) for b in some]
@@ -100,7 +99,7 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
             "counts": pa.array([_pack(counts[edges[b]:edges[b + 1]]) for b in some], pa.binary())})
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk = _Chunk(rows["text"].to_pylist(), order)
+        chunk = _Chunk(rows["text"].to_pylist(), order, bits)
         which, keys = pd.factorize(chunk.all)
         rank = np.empty(len(keys), np.int64)
         rank[np.argsort(keys)] = np.arange(len(keys))
