@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from terraloom.llm.storage import size_in_bytes
 from terraloom.llm.textarrays import (code_points, filter_texts, map_texts, mix,
                                       span_hashes, window_hashes)
 
@@ -176,7 +175,8 @@ class Benchmark:
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
     """The rows of `benchmark` (item_id, text) as blocks of bounded size, sent to the tasks."""
     rows = benchmark.select("item_id", "text").where("text IS NOT NULL")
-    blocks = 1 + size_in_bytes(benchmark) // BLOCK_BYTES
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = 1 + size // BLOCK_BYTES
     for block in range(blocks):
         part = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
         ids = part["item_id"].astype("Int64").fillna(-1).astype("int64").tolist()

@@ -20,7 +20,7 @@ from terraloom.llm.textarrays import code_points, map_texts, window_hashes, word
 ORDER = 3
 BACKOFF = 0.4
 LEAST_COUNT = 2  # rarer n-grams of two or more words count as unseen
-CHUNK_WORDS = 1_000_000
+CHUNK_WORDS = 700_000
 # N-gram hashes have so many bits more than it takes to number all n-grams: the chance that one is
 # taken for another stays under one in a million, and no byte more than needed is moved.
 SPARE_BITS = 20

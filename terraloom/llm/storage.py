@@ -1,4 +1,4 @@
-"""Where the operators keep tables between steps, and how large their input is."""
+"""Where the operators keep tables between steps."""
 
 from __future__ import annotations
 
@@ -27,8 +27,3 @@ def keep(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return df.checkpoint()
-
-
-def size_in_bytes(df: DataFrame) -> int:
-    """Spark's own estimate of a table's size; for files, their size on disk."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
