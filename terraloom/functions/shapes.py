@@ -37,6 +37,10 @@ def contains_strict(edges: np.ndarray, px: np.ndarray, py: np.ndarray, tol: floa
     return inside & ~near
 
 
+# Rounds of draws from the box without a hit after which a shape counts as thin.
+THIN_AFTER = 20
+
+
 def interior_point(parts: list[list[np.ndarray]]) -> tuple[float, float] | None:
     """A point strictly inside the even-odd interior, or None when there is no area.
 
@@ -55,7 +59,7 @@ def interior_point(parts: list[list[np.ndarray]]) -> tuple[float, float] | None:
     # heights, ordered by closeness to the middle of the box.
     mids = (ys[:-1] + ys[1:]) / 2
     order = np.argsort(np.abs(mids - (y0 + y1) / 2))
-    for y in mids[order][:64]:
+    for y in mids[order]:
         ax, ay, bx, by = edges.T
         crosses = (ay > y) != (by > y)
         if not crosses.any():
@@ -83,12 +87,46 @@ def random_points_inside(parts: list[list[np.ndarray]], n: int, rng: np.random.G
     out = np.zeros((0, 2))
     tries = 0
     while len(out) < n:
+        if tries == THIN_AFTER and len(out) == 0:
+            return points_in_slabs(edges, n, rng)
         m = max(batch, 2 * (n - len(out)))
         px = rng.uniform(x0, x1, m)
         py = rng.uniform(y0, y1, m)
         ok = contains_strict(edges, px, py)
         out = np.vstack([out, np.column_stack([px[ok], py[ok]])])
         tries += 1
-        if tries > 10_000:
-            raise ValueError("polygon has no interior to scatter points in")
     return out[:n]
+
+
+def points_in_slabs(edges: np.ndarray, n: int, rng: np.random.Generator) -> np.ndarray:
+    """n uniform random points inside a shape that fills next to nothing of its box.
+
+    Between two neighbouring vertex heights the inside is a row of trapezoids. One is drawn by
+    its area and then a point in it, so no draw is ever rejected.
+    """
+    heights = np.unique(np.concatenate([edges[:, 1], edges[:, 3]]))
+    shapes = []
+    ax, ay, bx, by = edges.T
+    for low, high in zip(heights[:-1], heights[1:]):
+        across = (np.minimum(ay, by) <= low) & (np.maximum(ay, by) >= high)
+        slope = (bx[across] - ax[across]) / (by[across] - ay[across])
+        bottom = ax[across] + (low - ay[across]) * slope
+        top = ax[across] + (high - ay[across]) * slope
+        order = np.argsort(bottom + top)
+        for left, right in zip(order[0::2], order[1::2]):
+            shapes.append((low, high, bottom[left], bottom[right], top[left], top[right]))
+    shapes = np.array(shapes).reshape(-1, 6)
+    lower, upper = shapes[:, 3] - shapes[:, 2], shapes[:, 5] - shapes[:, 4]
+    area = (shapes[:, 1] - shapes[:, 0]) * (lower + upper)
+    if not area.sum() > 0:
+        raise ValueError("a shape without area holds no points")
+    pick = rng.choice(len(shapes), n, p=area / area.sum())
+    low, high, b0, b1, t0, t1 = shapes[pick].T
+    u, v, first, last = rng.uniform(size=n), rng.uniform(size=n), b1 - b0, t1 - t0
+    # height by the inverse of the area below it, which grows with the square for unequal sides
+    change = last - first
+    flat = np.abs(change) <= 1e-12 * (first + last)
+    share = np.where(flat, u, (np.sqrt(first ** 2 + u * (last ** 2 - first ** 2)) - first)
+                     / np.where(flat, 1, change))
+    x0, x1 = b0 + share * (t0 - b0), b1 + share * (t1 - b1)
+    return np.column_stack([x0 + v * (x1 - x0), low + share * (high - low)])

@@ -158,7 +158,7 @@ def attach_census(rel: Release, staged: DataFrame | None = None) -> DataFrame:
     # row per mesh block), so the address side is never shuffled for it.
     princ = staged.filter((F.col("alias_principal") == "P") & F.col("mb_2021_code").isNotNull())
     return (princ.select("address_pid", F.col("mb_2021_code").alias("__code"))
-            .join(F.broadcast(blocks), "__code")
+            .join(blocks, "__code")
             .select("address_pid", "mb_2021_code", "mb_category", "sa1_code", "sa2_code", "sa2_name",
                     "sa3_code", "sa3_name", "sa4_code", "sa4_name", "gcc_code", "gcc_name", "lga_pid",
                     "ce_pid", "se_lower_pid"))
@@ -186,15 +186,15 @@ def block_of_addresses(rel: Release, as_of: dt.date | None) -> DataFrame:
         links = links.filter(standing)
     else:
         links = links.filter(F.col("date_retired").isNull())
-    blocks = F.broadcast(rel.mesh_blocks.select("mb_2021_pid", F.col("mb_2021_code").cast("bigint").alias("code")))
+    blocks = rel.mesh_blocks.select("mb_2021_pid", F.col("mb_2021_code").cast("bigint").alias("code"))
     per = (links.join(blocks, "mb_2021_pid").groupBy("address_detail_pid").agg(F.min("code").alias("code")))
     return addr.select("address_detail_pid").join(per, "address_detail_pid")
 
 
 def growth_by_area(rel: Release, area: str, base_date: dt.date = CENSUS_DATE) -> DataFrame:
     """Per area: address and residential address counts at the census and now."""
-    cat = F.broadcast(rel.mesh_blocks.select(F.col("mb_2021_code").cast("bigint").alias("code"), area,
-                                             F.col("mb_category").isin(RESIDENTIAL).alias("res")))
+    cat = rel.mesh_blocks.select(F.col("mb_2021_code").cast("bigint").alias("code"), area,
+                                             F.col("mb_category").isin(RESIDENTIAL).alias("res"))
     now = block_of_addresses(rel, None).join(cat, "code")
     base = block_of_addresses(rel, base_date).join(cat, "code")
     cnt_now = now.groupBy(area).agg(F.count("*").alias("address_count_now"),
@@ -306,7 +306,7 @@ def allocate(cands: DataFrame, blocks: DataFrame, quota: str, seed: int,
          .select("code", "mb_2021_code", "geom_wkb", F.col(quota).alias("quota"),
                  F.coalesce("n", F.lit(0)).alias("n")))
     with_cands = q.filter(F.col("n") > 0).select(F.col("code").alias("mb_2021_code"), "quota", "n")
-    picked = allocate_to_quota(cands.withColumnRenamed("code", "mb_2021_code"), F.broadcast(with_cands), seed)
+    picked = allocate_to_quota(cands.withColumnRenamed("code", "mb_2021_code"), with_cands, seed)
     from_cands = picked.select(
         F.col("mb_2021_code").alias("code"), "cand_id", F.col("cand_id").alias("point_id"),
         F.when(F.col("many"), F.lit(many_label)).otherwise(F.lit(few_label)).alias("type"), "x", "y")

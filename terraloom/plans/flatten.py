@@ -66,7 +66,7 @@ def locality_aliases(rel: Release, aliases: DataFrame) -> DataFrame:
     distinct (locality, alias name) keeps its smallest type code; names get
     the same standard form and per-state uniqueness flag as localities.
     """
-    loc = F.broadcast(localities(rel).select("locality_pid", "locality_name", "state"))
+    loc = localities(rel).select("locality_pid", "locality_name", "state")
     types = code_list(rel.authority_codes, "locality_alias_type_aut").select(
         F.col("code").alias("alias_type_code"), F.col("name").alias("alias_type"))
     out = (aliases.join(loc, "locality_pid")
@@ -109,7 +109,7 @@ def streets(rel: Release) -> DataFrame:
         F.col("code").alias("street_suffix_code"), F.col("name").alias("street_suffix"))
     st_class = code_list(codes, "street_class_aut").select(
         F.col("code").alias("street_class_code"), F.col("name").alias("street_class"))
-    loc = F.broadcast(localities(rel).select("locality_pid", "locality_name", "postcode", "state"))
+    loc = localities(rel).select("locality_pid", "locality_name", "postcode", "state")
     s = (rel.street_locality
          .join(st_type, "street_type_code", "left")
          .join(suffix, "street_suffix_code", "left")
@@ -197,7 +197,7 @@ def backfill_geocodes(spark: SparkSession, root: str) -> DataFrame:
 def mesh_block_codes(rel: Release, require_block: bool = True) -> DataFrame:
     """Per address, the smallest 2021 mesh block code of its unretired links, as bigint."""
     links = rel.address_mesh_block.filter(F.col("date_retired").isNull())
-    blocks = F.broadcast(rel.mesh_blocks.select("mb_2021_pid", "mb_2021_code"))
+    blocks = rel.mesh_blocks.select("mb_2021_pid", "mb_2021_code")
     return (links.join(blocks, "mb_2021_pid", "inner" if require_block else "left")
             .groupBy("address_detail_pid")
             .agg(F.min(F.col("mb_2021_code").cast("bigint")).alias("mb_2021_code")))
@@ -221,12 +221,12 @@ def addresses(rel: Release) -> DataFrame:
         F.col("code").alias("level_type_code"), F.col("name").alias("level_type_name"))
     gtype = code_list(codes, "geocode_type_aut").select(
         F.col("code").alias("geocode_type_code"), F.col("name").alias("geocode_type"))
-    loc = F.broadcast(localities(rel).select(
+    loc = localities(rel).select(
         "locality_pid", "locality_name", "state", F.col("postcode").alias("locality_postcode"),
-        F.col("reliability").alias("locality_reliability")))
+        F.col("reliability").alias("locality_reliability"))
     st = streets(rel).select("street_locality_pid", "street_name", "street_type", "street_suffix",
                              "full_street_name")
-    pts = staging.default_points(backfilled_geocodes(rel))
+    pts = staging.default_points(backfilled_geocodes(rel), coordinates_first=False)
     mb = mesh_block_codes(rel)
 
     a = (detail.join(pts, "address_detail_pid")

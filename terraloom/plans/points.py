@@ -9,6 +9,7 @@ gathers address-sized data in one task.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -266,10 +267,14 @@ def raster_value(i: Column, j: Column) -> Column:
 
 
 def cell_index(lon: Column, lat: Column) -> tuple[Column, Column]:
-    """Raster column and row of a decimal point; west and south edges belong to the cell."""
-    i = F.floor((lon - F.lit(RASTER_WEST)) * CELLS_PER_DEGREE).cast("long")
-    j = F.floor((lat - F.lit(RASTER_SOUTH)) * CELLS_PER_DEGREE).cast("long")
-    return i, j
+    """Raster column and row of a point; west and south edges belong to the cell.
+
+    Decimal arithmetic keeps points on an edge exact.
+    """
+    def cells(place: Column, edge: float) -> Column:
+        return F.floor((place.cast("decimal(11,8)") - F.lit(Decimal(str(edge)))) * CELLS_PER_DEGREE)
+
+    return cells(lon, RASTER_WEST).cast("long"), cells(lat, RASTER_SOUTH).cast("long")
 
 
 def on_raster(i: Column, j: Column) -> Column:

@@ -39,22 +39,23 @@ def live(addresses: DataFrame, kind: str | None = None) -> DataFrame:
     return out
 
 
-def default_points(geocodes: DataFrame, require_coordinates: bool = True) -> DataFrame:
+def default_points(geocodes: DataFrame, coordinates_first: bool = True) -> DataFrame:
     """Per address, its unretired default geocode with the smallest pid.
 
     Returns address_detail_pid, geocode_pid, geocode_type_code, longitude,
-    latitude.  With `require_coordinates`, an address whose chosen geocode
-    lacks a coordinate has no point.
+    latitude. Rows lacking a coordinate are passed over; without
+    `coordinates_first`, an address whose smallest pid lacks one has no point.
     """
+    placed = F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
+    if coordinates_first:
+        geocodes = geocodes.filter(placed)
     best = (geocodes.filter(F.col("date_retired").isNull())
             .groupBy("address_detail_pid")
             .agg(F.min(F.struct(
                 F.col("address_default_geocode_pid").alias("geocode_pid"),
                 "geocode_type_code", "longitude", "latitude")).alias("g"))
             .select("address_detail_pid", "g.*"))
-    if require_coordinates:
-        best = best.filter(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
-    return best
+    return best.filter(placed)
 
 
 def principal_points(address_detail: DataFrame, geocodes: DataFrame) -> DataFrame:

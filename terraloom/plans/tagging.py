@@ -29,7 +29,7 @@ def address_state_points(rel: Release) -> DataFrame:
     """Live principal points with their locality's state_pid."""
     pts = staging.principal_points(rel.address_detail, rel.address_default_geocode)
     loc = rel.locality.select("locality_pid", F.col("state_pid").alias("address_state_pid"))
-    return pts.join(F.broadcast(loc), "locality_pid", "left")
+    return pts.join(loc, "locality_pid", "left")
 
 
 def lga_matches(rel: Release, mode: str) -> DataFrame:
@@ -102,7 +102,7 @@ def principal_tags(rel: Release, principals: DataFrame) -> DataFrame:
     polys = tag_polygons(rel)
     size = SJ.choose_cell_size(polys)
     index = SJ.build_cell_index(polys, "key", ["tag_layer", "bdy_pid", "name", "state_pid"], size)
-    loc_state = F.broadcast(rel.locality.select("locality_pid", F.col("state_pid").alias("address_state_pid")))
+    loc_state = rel.locality.select("locality_pid", F.col("state_pid").alias("address_state_pid"))
     pts = (principals.join(loc_state, "locality_pid", "left")
            .withColumn("x", F.col("longitude").cast("double"))
            .withColumn("y", F.col("latitude").cast("double")))

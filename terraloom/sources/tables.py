@@ -64,6 +64,13 @@ SCHEMAS: dict[str, str] = {
         "sa4_code string, sa4_name string, gcc_code string, gcc_name string, "
         "state_pid string, area_sqm double, dwellings int, persons int, "
         "geom_wkb binary"),
+    "place_records": (
+        "record_pid string, record_type string, date_created date, date_retired date, "
+        "locality_pid string, neighbour_locality_pid string, street_locality_pid string, "
+        "name string, description string, street_name string, street_type_code string, "
+        "street_suffix_code string, alias_type_code string, postcode string, state_pid string, "
+        "boundary_extent int, planimetric_accuracy bigint, longitude decimal(11,8), "
+        "latitude decimal(10,8)"),
     "weather_files": "file_id bigint, path string, fetched_at timestamp, body string",
     "pages": "page_id bigint, url string, html string",
 }

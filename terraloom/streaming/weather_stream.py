@@ -37,7 +37,7 @@ def parse_readings(files: DataFrame) -> DataFrame:
     doc = F.from_json("body", ALL_READINGS)
     return (obs.select("file_id", "fetched_at", F.explode(doc["observations"]["data"]).alias("r"))
             .select(F.col("r.wmo").alias("wmo"),
-                    F.to_timestamp(F.col("r.aifstime_utc"), "yyyyMMddHHmmss").alias("observed_at"),
+                    F.try_to_timestamp(F.col("r.aifstime_utc"), F.lit("yyyyMMddHHmmss")).alias("observed_at"),
                     F.col("r.name").alias("name"), F.col("r.air_temp").alias("air_temp"),
                     rain_value(F.col("r.rain_trace")).alias("rain"),
                     F.col("r.lat").alias("lat"), F.col("r.lon").alias("lon"), "file_id", "fetched_at")
