@@ -65,6 +65,29 @@ def cell_key(cx: Column, cy: Column) -> Column:
     return F.shiftleft(cx.cast("long"), ROW_BITS) + cy.cast("long")
 
 
+def edge_cells(edges: DataFrame, cell_size: float, pad: float) -> DataFrame:
+    """Repeat each edge (ax, ay, bx, by) for every cell (cx, cy) within `pad` of it.
+
+    Goes column by column, then over the rows of the edge's span inside that column.
+    """
+    s = float(cell_size)
+    col_lo = F.floor((F.least("ax", "bx") - pad - F.lit(ORIGIN_X)) / s)
+    col_hi = F.floor((F.greatest("ax", "bx") + pad - F.lit(ORIGIN_X)) / s)
+    columns = edges.withColumn("cx", F.explode(F.sequence(col_lo, col_hi)))
+    xl = F.greatest(F.least("ax", "bx"), F.lit(ORIGIN_X) + F.col("cx") * s - pad)
+    xr = F.least(F.greatest("ax", "bx"), F.lit(ORIGIN_X) + (F.col("cx") + 1) * s + pad)
+
+    def slope_y(xv: Column) -> Column:
+        return F.when(F.col("ax") == F.col("bx"), F.col("ay")).otherwise(
+            F.col("ay") + (xv - F.col("ax")) * (F.col("by") - F.col("ay")) / (F.col("bx") - F.col("ax")))
+
+    upright = F.col("ax") == F.col("bx")
+    ylo = F.when(upright, F.least("ay", "by")).otherwise(F.least(slope_y(xl), slope_y(xr)))
+    yhi = F.when(upright, F.greatest("ay", "by")).otherwise(F.greatest(slope_y(xl), slope_y(xr)))
+    return columns.withColumn("cy", F.explode(F.sequence(
+        F.floor((ylo - pad - F.lit(ORIGIN_Y)) / s), F.floor((yhi + pad - F.lit(ORIGIN_Y)) / s))))
+
+
 def build_cell_index(polys: DataFrame, id_col: str, attrs: list[str], cell_size: float,
                      poly_col: str = "poly", reach: float = 0.0) -> DataFrame:
     """Index polygons on a grid.
@@ -85,23 +108,7 @@ def build_cell_index(polys: DataFrame, id_col: str, attrs: list[str], cell_size:
              .select(id_col, "e.ax", "e.ay", "e.bx", "e.by")
              .filter("not (ax = bx and ay = by)"))
 
-    # Edge -> cells it meets (column by column, then the rows of its span
-    # inside that column), widened by the reach.
-    col_lo = F.floor((F.least("ax", "bx") - pad - F.lit(ORIGIN_X)) / s)
-    col_hi = F.floor((F.greatest("ax", "bx") + pad - F.lit(ORIGIN_X)) / s)
-    ec = edges.withColumn("cx", F.explode(F.sequence(col_lo, col_hi)))
-    xl = F.greatest(F.least("ax", "bx"), F.lit(ORIGIN_X) + F.col("cx") * s - pad)
-    xr = F.least(F.greatest("ax", "bx"), F.lit(ORIGIN_X) + (F.col("cx") + 1) * s + pad)
-
-    def slope_y(xv: Column) -> Column:
-        return F.when(F.col("ax") == F.col("bx"), F.col("ay")).otherwise(
-            F.col("ay") + (xv - F.col("ax")) * (F.col("by") - F.col("ay")) / (F.col("bx") - F.col("ax")))
-
-    ylo = F.when(F.col("ax") == F.col("bx"), F.least("ay", "by")).otherwise(F.least(slope_y(xl), slope_y(xr)))
-    yhi = F.when(F.col("ax") == F.col("bx"), F.greatest("ay", "by")).otherwise(F.greatest(slope_y(xl), slope_y(xr)))
-    ec = (ec.withColumn("cy", F.explode(F.sequence(
-            F.floor((ylo - pad - F.lit(ORIGIN_Y)) / s), F.floor((yhi + pad - F.lit(ORIGIN_Y)) / s))))
-          .groupBy(id_col, "cx", "cy")
+    ec = (edge_cells(edges, s, pad).groupBy(id_col, "cx", "cy")
           .agg(F.collect_list(F.struct("ax", "ay", "bx", "by")).alias("edges")))
 
     # Corner parity: crossings of each row's bottom line, counted from the east.
@@ -159,7 +166,8 @@ def _yint(g: str, x0: str) -> str:
     return f"({g}.ay + ({x0} - {g}.ax) * ({g}.by - {g}.ay) / ({g}.bx - {g}.ax))"
 
 
-def _dist2(g: str, px: str, py: str) -> str:
+def segment_distance2_sql(g: str, px: str, py: str) -> str:
+    """Squared distance from (px, py) to the segment g."""
     dx = f"({g}.bx - {g}.ax)"
     dy = f"({g}.by - {g}.ay)"
     t = (f"greatest(0.0D, least(1.0D, CASE WHEN {dx} * {dx} + {dy} * {dy} = 0 THEN 0.0D ELSE "
@@ -177,12 +185,12 @@ def inside_sql(entry: str, px: str, py: str, x0: str = "x0", y0: str = "y0") ->
 
 
 def on_edge_sql(entry: str, px: str, py: str, tol: float = ON_EDGE) -> str:
-    return f"exists({entry}.edges, g -> {_dist2('g', px, py)} <= {tol * tol}D)"
+    return f"exists({entry}.edges, g -> {segment_distance2_sql('g', px, py)} <= {tol * tol}D)"
 
 
 def distance_sql(entry: str, px: str, py: str) -> str:
     """Distance to the nearest listed edge (NULL when the cell lists none)."""
-    return f"sqrt(array_min(transform({entry}.edges, g -> {_dist2('g', px, py)})))"
+    return f"sqrt(array_min(transform({entry}.edges, g -> {segment_distance2_sql('g', px, py)})))"
 
 
 def index_bytes(index: DataFrame) -> int:

@@ -227,24 +227,51 @@ def dwelling_projections(spark: SparkSession, root: str, base_date: dt.date = CE
         scaled(F.col("persons_base"), F.col("residential_now"), F.col("residential_base")).alias("persons_now"))
 
 
-def census_measures(spark: SparkSession, root: str, base_date: dt.date = CENSUS_DATE) -> DataFrame:
-    """Census measures per SA2 scaled by residential address growth since the census.
+def residential_growth(rel: Release, base_date: dt.date = CENSUS_DATE) -> DataFrame:
+    """Residential addresses at the census and now, per SA2, SA3, SA4 and LGA.
 
-    The tables carry dwellings and persons per block (no vehicle or age
-    counts), so the measures are dwellings, persons and persons per
-    dwelling at the census, the residential growth ratio, and the projected
-    dwellings and persons.
+    Addresses are counted per block before a block's count is repeated for each of its areas.
     """
-    g = growth_by_area(Release(spark, root), "sa2_code", base_date)
-    return g.select(
-        "sa2_code", "dwellings_base", "persons_base",
-        F.when(F.col("dwellings_base") > 0, F.col("persons_base") / F.col("dwellings_base"))
-        .alias("persons_per_dwelling"),
-        "residential_base", "residential_now",
-        F.when(F.col("residential_base") > 0, F.col("residential_now") / F.col("residential_base"))
-        .alias("growth"),
-        scaled(F.col("dwellings_base"), F.col("residential_now"), F.col("residential_base")).alias("dwellings_now"),
-        scaled(F.col("persons_base"), F.col("residential_now"), F.col("residential_base")).alias("persons_now"))
+    blocks = rel.mesh_blocks.where(F.col("mb_category").isin(RESIDENTIAL))
+    areas = blocks.select("mb_2021_code", F.inline(F.array(*[
+        F.struct(F.lit(level).alias("area_level"), F.col(f"{level.lower()}_code").alias("area_code"))
+        for level in ("SA2", "SA3", "SA4")])))
+    lga = (block_correspondence(rel).where("layer = 'lga'").join(blocks.select("mb_2021_code"), "mb_2021_code")
+           .select("mb_2021_code", F.lit("LGA").alias("area_level"), F.col("bdy_pid").alias("area_code")))
+    counts = (block_of_addresses(rel, base_date).select("code", F.lit(1).alias("base"), F.lit(0).alias("now"))
+              .union(block_of_addresses(rel, None).select("code", F.lit(0), F.lit(1)))
+              .groupBy("code").agg(F.sum("base").alias("base"), F.sum("now").alias("now")))
+    return (areas.union(lga).withColumn("code", F.col("mb_2021_code").cast("bigint")).join(counts, "code")
+            .groupBy("area_level", "area_code")
+            .agg(F.sum("base").alias("residential_base"), F.sum("now").alias("residential_now")))
+
+
+def measures(counts: DataFrame, growth: DataFrame) -> DataFrame:
+    """Dwellings, vehicles, household size and persons of each area, at the census and now.
+
+    Dwellings with four or more vehicles count four and a half. The figures of today grow with the
+    area's residential addresses; they are NULL where it had none at the census.
+    """
+    vehicles = (F.col("dwellings_1_vehicle") + 2 * F.col("dwellings_2_vehicles")
+                + 3 * F.col("dwellings_3_vehicles") + 4.5 * F.col("dwellings_4_or_more_vehicles"))
+    out = counts.select(
+        "area_level", "area_code", F.col("dwellings").cast("long").alias("dwellings"),
+        (F.col("dwellings") - F.col("dwellings_no_vehicle")).cast("long").alias("dwellings_with_vehicle"),
+        F.round(vehicles).cast("long").alias("vehicles"), "average_household_size",
+        F.col("persons").cast("long").alias("persons"),
+        (F.col("persons") - F.col("persons_0_to_4") - F.col("persons_5_to_9") - F.col("persons_10_to_14")
+         - F.col("persons_aged_15")).cast("long").alias("persons_over_15"))
+    out = out.join(growth, ["area_level", "area_code"], "left").fillna(
+        0, ["residential_base", "residential_now"])
+    return out.withColumns({
+        f"{name}_now": scaled(F.col(name), F.col("residential_now"), F.col("residential_base"))
+        for name in ("dwellings", "dwellings_with_vehicle", "vehicles", "persons", "persons_over_15")})
+
+
+def census_measures(spark: SparkSession, root: str, base_date: dt.date = CENSUS_DATE) -> DataFrame:
+    """Census vehicle, household and age measures per area, scaled by its growth since the census."""
+    rel = Release(spark, root)
+    return measures(rel.census_counts, residential_growth(rel, base_date))
 
 
 # -------------------------------------------------------------- allocation

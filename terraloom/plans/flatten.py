@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from terraloom.functions import names as N
 from terraloom.functions.codes import code_list
-from terraloom.plans import staging
+from terraloom.plans import places, staging
 from terraloom.sources.tables import Release
 
 PLACEHOLDER_POSTCODES = ["9999", "9998"]
@@ -59,43 +59,30 @@ def locality_gazetteer(spark: SparkSession, root: str) -> DataFrame:
                       "locality_pid", "state", "locality_name", "postcode")
 
 
-def locality_aliases(rel: Release, aliases: DataFrame) -> DataFrame:
-    """Distinct locality aliases that differ from the locality's own name.
-
-    `aliases` holds (locality_pid, name, postcode, alias_type_code).  Each
-    distinct (locality, alias name) keeps its smallest type code; names get
-    the same standard form and per-state uniqueness flag as localities.
-    """
-    loc = localities(rel).select("locality_pid", "locality_name", "state")
-    types = code_list(rel.authority_codes, "locality_alias_type_aut").select(
-        F.col("code").alias("alias_type_code"), F.col("name").alias("alias_type"))
-    out = (aliases.join(loc, "locality_pid")
-           .filter(F.col("name") != F.col("locality_name"))
-           .groupBy("locality_pid", "name", "state")
-           .agg(F.min("postcode").alias("postcode"), F.min("alias_type_code").alias("alias_type_code"))
-           .join(types, "alias_type_code", "left")
-           .withColumn("std_alias_name", N.std_name(F.col("name"))))
-    w = Window.partitionBy("std_alias_name", "state")
-    return out.withColumn("unique_alias_state", F.when(F.count("*").over(w) == 1, "Y").otherwise("N"))
+def alias_types(rel: Release, record_type: str) -> DataFrame:
+    """Code and name of the alias types of one list, each code once."""
+    return (places.current_records(rel, record_type).groupBy("alias_type_code")
+            .agg(F.min("name").alias("alias_type")))
 
 
 def build_locality_aliases(spark: SparkSession, root: str) -> DataFrame:
-    """Locality aliases derived from the release's own names.
+    """Distinct locality aliases that differ from the locality's own name.
 
-    The release carries no separate locality alias table, so the aliases
-    are the alternative spellings the locality table itself implies: the
-    name without punctuation and the standard name, where they differ from
-    the official one.  Each is typed ('SYN' synonym) and flagged for
-    uniqueness within its state like the localities.
+    An alias sent several times keeps the first of its known types by name, or NULL where none is
+    known. Names get the same standard form and uniqueness flag per state as localities.
     """
     rel = Release(spark, root)
-    loc = rel.locality
-    variants = loc.select("locality_pid", F.col("primary_postcode").alias("postcode"),
-                          F.explode(F.array_distinct(F.array(
-                              F.trim(F.regexp_replace("locality_name", r"['.\-]", "")),
-                              N.std_name(F.col("locality_name")),
-                              F.trim("locality_name")))).alias("name"))
-    return locality_aliases(rel, variants.withColumn("alias_type_code", F.lit("SYN")))
+    loc = localities(rel).select("locality_pid", "locality_name", "postcode", "state")
+    out = (places.current_records(rel, "locality_alias")
+           .select("locality_pid", F.col("name").alias("locality_alias_name"), "alias_type_code")
+           .join(alias_types(rel, "locality_alias_type_aut"), "alias_type_code", "left")
+           .groupBy("locality_pid", "locality_alias_name").agg(F.min("alias_type").alias("alias_type"))
+           .join(loc, "locality_pid").where("locality_alias_name != locality_name")
+           .withColumn("std_alias_name", N.std_name(F.col("locality_alias_name"))))
+    w = Window.partitionBy("std_alias_name", "state")
+    return out.select("locality_pid", "locality_name", "postcode", "state", "locality_alias_name",
+                      "std_alias_name", "alias_type",
+                      F.when(F.count("*").over(w) == 1, "Y").otherwise("N").alias("unique_alias_state"))
 
 
 # --------------------------------------------------------------------- streets
@@ -131,26 +118,21 @@ def build_streets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_street_aliases(spark: SparkSession, root: str) -> DataFrame:
-    """Street name aliases with their street labels.
+    """Distinct street aliases of a known alias type, with their street labels.
 
-    The raw release here carries no street alias table, so aliases are the
-    alternative spellings a street name implies: apostrophes dropped, and a
-    leading 'ST ' spelt 'SAINT ' or the reverse.  Each distinct (street,
-    alias name) that differs from the street's own name is kept once, typed
-    'SYN' (synonym), with the street's type and suffix in its label.
+    An alias sent with several types keeps the first of them by name.
     """
-    base = streets(Release(spark, root))
-    alt = F.array_distinct(F.array(
-        F.regexp_replace("street_name", "'", ""),
-        F.regexp_replace("street_name", r"^ST ", "SAINT "),
-        F.regexp_replace("street_name", r"^SAINT ", "ST ")))
-    out = (base.select("street_locality_pid", "street_name", "street_type", "street_suffix",
-                       F.explode(alt).alias("alias_name"))
-           .filter(F.col("alias_name") != F.col("street_name"))
-           .dropDuplicates(["street_locality_pid", "alias_name"]))
-    return out.select("street_locality_pid", "alias_name", "street_type", "street_suffix",
-                      N.street_label(F.col("alias_name"), F.col("street_type"), F.col("street_suffix"))
-                      .alias("full_alias_name"), F.lit("SYN").alias("alias_type"))
+    rel = Release(spark, root)
+    suffix = code_list(rel.authority_codes, "street_suffix_aut").select(
+        F.col("code").alias("street_suffix_code"), F.col("name").alias("alias_street_suffix"))
+    return (places.current_records(rel, "street_locality_alias")
+            .join(alias_types(rel, "street_locality_alias_type_aut"), "alias_type_code")
+            .join(suffix, "street_suffix_code", "left")
+            .groupBy("street_locality_pid", F.col("street_name").alias("alias_street_name"),
+                     F.col("street_type_code").alias("alias_street_type"), "alias_street_suffix")
+            .agg(F.min("alias_type").alias("alias_type"))
+            .withColumn("full_alias_street_name", N.street_label(
+                F.col("alias_street_name"), F.col("alias_street_type"), F.col("alias_street_suffix"))))
 
 
 # ------------------------------------------------------------------- geocodes

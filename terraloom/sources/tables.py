@@ -71,6 +71,12 @@ SCHEMAS: dict[str, str] = {
         "street_suffix_code string, alias_type_code string, postcode string, state_pid string, "
         "boundary_extent int, planimetric_accuracy bigint, longitude decimal(11,8), "
         "latitude decimal(10,8)"),
+    "census_counts": (
+        "area_code string, area_level string, dwellings int, dwellings_no_vehicle int, "
+        "dwellings_1_vehicle int, dwellings_2_vehicles int, dwellings_3_vehicles int, "
+        "dwellings_4_or_more_vehicles int, dwellings_vehicles_not_stated int, "
+        "average_household_size double, persons int, persons_0_to_4 int, persons_5_to_9 int, "
+        "persons_10_to_14 int, persons_aged_15 int"),
     "weather_files": "file_id bigint, path string, fetched_at timestamp, body string",
     "pages": "page_id bigint, url string, html string",
 }
