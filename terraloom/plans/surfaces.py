@@ -1,15 +1,16 @@
 """Weather surfaces: linear and radial basis interpolation, Voronoi cells.
 
-Station sites are few (one per weather station), so each surface is fitted
-once on the driver from the site table, which is capped at `MAX_SITES` and
-fails clearly above it.  Evaluation runs on Spark over the large side: the
-address grid for linear interpolation (located in triangles by the same
-grid-cell join used for boundaries), or a generated grid for the radial
-basis surface.
+There is one site per listed weather station, however many readings arrive,
+so each surface is fitted once on the driver from the site table.  Evaluation
+runs on Spark over the large side: the address grid for linear interpolation
+(located in triangles by the same grid-cell join used for boundaries), or a
+generated grid for the radial basis surface.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,6 @@ from terraloom.operators import spatial_join as SJ
 from terraloom.plans import points, weather
 from terraloom.sources.tables import Release
 
-MAX_SITES = 20_000
 # Temperature falls by about one degree per 150 m of height.
 LAPSE_METRES_PER_DEGREE = 150.0
 RBF_EPSILON = 0.05
@@ -30,9 +30,6 @@ VORONOI_BOX = (138.0, -38.0, 150.2, -30.0)
 
 def collect_sites(sites: DataFrame, value_cols: list[str]) -> pd.DataFrame:
     """Bring the (small) site table to the driver, one row per position."""
-    n = sites.count()
-    if n > MAX_SITES:
-        raise ValueError(f"{n} sites exceed the limit of {MAX_SITES} for a driver-side fit")
     once = (sites.groupBy("longitude", "latitude")
             .agg(F.min_by(F.struct("wmo", *value_cols), "wmo").alias("s"))
             .select("longitude", "latitude", "s.*"))
@@ -41,49 +38,85 @@ def collect_sites(sites: DataFrame, value_cols: list[str]) -> pd.DataFrame:
 
 # --------------------------------------------------------------- triangulation
 
+HULL = -1  # the corner at infinity that triangles beyond the hull's edges share
+
+
+def _cross(p: list, q: list):
+    return p[0] * q[1] - p[1] * q[0]
+
+
+def _signs(exact, *corners: np.ndarray) -> np.ndarray:
+    """Signs of a determinant over rows of points, relative to the last of them.
+
+    `exact` gives the determinant and the sum of its terms' sizes. Values within rounding error
+    of zero are computed again with fractions.
+    """
+    columns = [list(c.T) for c in corners]
+    value, size = exact(*[[x - y for x, y in zip(c, columns[-1])] for c in columns[:-1]])
+    signs = np.sign(value)
+    for k in np.flatnonzero(np.abs(value) <= 4e-15 * size):
+        point = [[Fraction(float(x[k])) for x in c] for c in columns]
+        value, _ = exact(*[[x - y for x, y in zip(c, point[-1])] for c in point[:-1]])
+        signs[k] = (value > 0) - (value < 0)
+    return signs
+
+
+def _turn(a: list, b: list):
+    """Positive where the last point lies to the left of the line from a to b."""
+    return _cross(a, b), abs(a[0] * b[1]) + abs(a[1] * b[0])
+
+
+def _circle(a: list, b: list, c: list):
+    """Positive where the last point lies inside the circle through a, b and c."""
+    value = size = 0
+    for p, q, r in ((a, b, c), (b, c, a), (c, a, b)):
+        lift = p[0] * p[0] + p[1] * p[1]
+        value = value + lift * _cross(q, r)
+        size = size + lift * _turn(q, r)[1]
+    return value, size
+
+
+def _reached(pts: np.ndarray, tris: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """Triangles whose circle holds p; beyond the hull the circle is the outer half-plane."""
+    a, b, c = (pts[tris[:, k]] for k in range(3))
+    point = np.broadcast_to(p, a.shape)
+    outer = tris[:, 2] == HULL
+    hit = np.empty(len(tris), bool)
+    hit[~outer] = _signs(_circle, a[~outer], b[~outer], c[~outer], point[~outer]) > 0
+    side = _signs(_turn, a[outer], b[outer], point[outer])
+    between = ((a[outer] - p) * (b[outer] - p)).sum(axis=1) < 0
+    hit[outer] = (side > 0) | ((side == 0) & between)
+    return hit
+
+
 def delaunay(pts: np.ndarray) -> list[tuple[int, int, int]]:
-    """Delaunay triangles (counter-clockwise index triples) by Bowyer-Watson."""
+    """Delaunay triangles (counter-clockwise index triples) that fill the points' convex hull.
+
+    Points go in one by one: the triangles whose circle holds the new point make way for
+    triangles from their outline to it. Points in one line have no triangles.
+    """
     n = len(pts)
-    if n < 3:
+    apart = np.flatnonzero((pts != pts[:1]).any(axis=1))
+    if not len(apart):
         return []
-    lo, hi = pts.min(0), pts.max(0)
-    span = max(float((hi - lo).max()), 1e-9) * 50
-    cx, cy = (lo + hi) / 2
-    P = np.vstack([pts, [[cx - span, cy - span], [cx + span, cy - span], [cx, cy + span]]])
-    tris = np.array([[n, n + 1, n + 2]])
-
-    def circles(t: np.ndarray):
-        a, b, c = P[t[:, 0]], P[t[:, 1]], P[t[:, 2]]
-        d = 2 * (a[:, 0] * (b[:, 1] - c[:, 1]) + b[:, 0] * (c[:, 1] - a[:, 1]) + c[:, 0] * (a[:, 1] - b[:, 1]))
-        a2, b2, c2 = (a ** 2).sum(1), (b ** 2).sum(1), (c ** 2).sum(1)
-        ux = (a2 * (b[:, 1] - c[:, 1]) + b2 * (c[:, 1] - a[:, 1]) + c2 * (a[:, 1] - b[:, 1])) / d
-        uy = (a2 * (c[:, 0] - b[:, 0]) + b2 * (a[:, 0] - c[:, 0]) + c2 * (b[:, 0] - a[:, 0])) / d
-        r2 = (a[:, 0] - ux) ** 2 + (a[:, 1] - uy) ** 2
-        return ux, uy, r2
-
-    ux, uy, r2 = circles(tris)
+    second = apart[0]
+    sides = _signs(_turn, *(np.broadcast_to(pts[k], pts.shape) for k in (0, second)), pts)
+    if not sides.any():
+        return []
+    third = np.flatnonzero(sides)[0]
+    a, b, c = (0, second, third) if sides[third] > 0 else (second, 0, third)
+    tris = np.array([(a, b, c), (b, a, HULL), (c, b, HULL), (a, c, HULL)])
     for i in range(n):
-        p = P[i]
-        bad = (p[0] - ux) ** 2 + (p[1] - uy) ** 2 < r2 * (1 - 1e-12)
-        edges: dict[tuple[int, int], int] = {}
-        for t in tris[bad]:
-            for e in ((t[0], t[1]), (t[1], t[2]), (t[2], t[0])):
-                k = (min(e), max(e))
-                edges[k] = edges.get(k, 0) + 1
-        new = np.array([[a, b, i] for (a, b), c in edges.items() if c == 1], dtype=int).reshape(-1, 3)
-        keep = ~bad
-        nux, nuy, nr2 = circles(new) if len(new) else (np.zeros(0), np.zeros(0), np.zeros(0))
-        tris = np.vstack([tris[keep], new])
-        ux, uy, r2 = np.concatenate([ux[keep], nux]), np.concatenate([uy[keep], nuy]), np.concatenate([r2[keep], nr2])
-    out = []
-    for a, b, c in tris:
-        if a >= n or b >= n or c >= n:
-            continue
-        area2 = (P[b, 0] - P[a, 0]) * (P[c, 1] - P[a, 1]) - (P[c, 0] - P[a, 0]) * (P[b, 1] - P[a, 1])
-        if area2 == 0:
+        if i in (a, b, c):
             continue
-        out.append((int(a), int(b), int(c)) if area2 > 0 else (int(a), int(c), int(b)))
-    return out
+        hit = _reached(pts, tris, pts[i])
+        old = tris[hit]
+        edges = np.concatenate([old[:, [0, 1]], old[:, [1, 2]], old[:, [2, 0]]])
+        inner = np.isin(edges @ [n + 1, 1], edges @ [1, n + 1])
+        new = [(v, i, HULL) if u == HULL else (i, u, HULL) if v == HULL else (u, v, i)
+               for u, v in edges[~inner].tolist()]
+        tris = np.concatenate([tris[~hit], np.array(new, int).reshape(-1, 3)])
+    return [tuple(t) for t in tris[tris[:, 2] != HULL].tolist()]
 
 
 def interpolate_linear(spark: SparkSession, targets: DataFrame, sites: pd.DataFrame,
