@@ -10,6 +10,7 @@ driver.
 
 from __future__ import annotations
 
+import bisect
 import math
 from fractions import Fraction
 
@@ -50,8 +51,11 @@ def with_global_rank(df: DataFrame, key: str, out: str = "rank", seed: int = 17,
 
 
 def ranked_with_count(df: DataFrame, key: str, out: str = "rank", seed: int = 17,
-                      rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[DataFrame, int]:
-    """Add `out`, the 1-based position of each row in ascending `key` order.
+                      rows_per_bucket: int = ROWS_PER_BUCKET,
+                      weight: str | None = None) -> tuple[DataFrame, int]:
+    """Add `out`, the 1-based position of each row in ascending `key` order; also count the rows.
+
+    With `weight`, a row stands for that many equal rows and gets the position of the last.
 
     Ties in `key` are broken by the remaining row content through the
     bucket's sort, so ranks are a permutation of 1..n.  The input is
@@ -70,7 +74,8 @@ def ranked_with_count(df: DataFrame, key: str, out: str = "rank", seed: int = 17
         if sample:
             bounds = sorted(set(sample[len(sample) * k // buckets] for k in range(1, buckets)))
     keyed = base.withColumn("__bucket", bucket_of(F.col(key), bounds) if bounds else F.lit(0))
-    counts = sorted((r["__bucket"], r["count"]) for r in keyed.groupBy("__bucket").count().collect())
+    rows = F.sum(weight) if weight else F.count("*")
+    counts = sorted(tuple(r) for r in keyed.groupBy("__bucket").agg(rows).collect())
     offsets, running = [], 0
     for b, c in counts:
         offsets.append((b, running))
@@ -81,34 +86,40 @@ def ranked_with_count(df: DataFrame, key: str, out: str = "rank", seed: int = 17
         F.col(c) for c in df.columns if c != key])
     # The offsets table has one row per bucket (at most MAX_BUCKETS): a
     # proven bound, so broadcasting it is safe at any data size.
+    place = (F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) if weight
+             else F.row_number().over(w))
     ranked = (keyed.join(F.broadcast(off), "__bucket")
-              .withColumn(out, F.row_number().over(w) + F.col("__offset"))
+              .withColumn(out, place + F.col("__offset"))
               .drop("__bucket", "__offset"))
-    return ranked, n
+    return ranked, running
 
 
 def exact_quantiles(values: DataFrame, column: str, probs: list[float],
                     rows_per_bucket: int = ROWS_PER_BUCKET) -> list[float | None]:
     """Interpolated quantiles over all rows: v[floor h] + frac(h) * (v[floor h + 1] - v[floor h]).
 
-    h = (n - 1) * p over the ascending values v0..v(n-1).  Only the values
-    at the needed ranks (two per quantile) come back to the driver.
+    h = (n - 1) * p over the ascending values v0..v(n-1).  Equal values are
+    counted first and ranked as one row, so a value that many rows share
+    costs no more than any other.  Only the values at the needed ranks (two
+    per quantile) come back to the driver.
     """
-    col = values.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    ranked, n = ranked_with_count(col, "v", "r", rows_per_bucket=rows_per_bucket)
+    counts = (values.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
+              .groupBy("v").agg(F.count("*").alias("rows")))
+    ranked, n = ranked_with_count(counts, "v", "last", rows_per_bucket=rows_per_bucket, weight="rows")
     if n == 0:
         return [None for _ in probs]
-    need: set[int] = set()
-    hs = []
-    for p in probs:
-        h = (n - 1) * Fraction(p).limit_denominator(10**9)
-        lo = math.floor(h)
-        hs.append((h, lo))
-        need.update({lo + 1, min(lo + 2, n)})
-    got = {r["r"]: r["v"] for r in ranked.filter(F.col("r").isin(sorted(need))).collect()}
+    hs = [(n - 1) * Fraction(p).limit_denominator(10**9) for p in probs]
+    need = sorted({min(math.floor(h) + k, n) for h in hs for k in (1, 2)})
+    holds = bucket_of(F.col("last"), need) > bucket_of(F.col("last") - F.col("rows"), need)
+    found = sorted((r["last"], r["v"]) for r in ranked.filter(holds).collect())
+    lasts = [last for last, _ in found]
+
+    def at(rank: int) -> float:
+        return found[bisect.bisect_left(lasts, min(rank, n))][1]
+
     out = []
-    for h, lo in hs:
-        a = got[lo + 1]
-        b = got[min(lo + 2, n)]
-        out.append(a + float(h - lo) * (b - a))
+    for h in hs:
+        low = math.floor(h)
+        a = at(low + 1)
+        out.append(a + float(h - low) * (at(low + 2) - a))
     return out

@@ -58,14 +58,14 @@ def address_grid_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def longitude_cut_rows(spark: SparkSession, pts: DataFrame,
                        rows_per_bucket: int = ranking.ROWS_PER_BUCKET) -> list[tuple[int, float, float]]:
-    """(partition_id, percentile, longitude) for cuts 0..100."""
-    probs = [k / 100 for k in range(1, 100)]
-    qs = ranking.exact_quantiles(pts, "x", probs, rows_per_bucket)
-    ext = pts.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
-    rows = [(0, 0.0, ext["lo"] - CUT_MARGIN)]
-    rows += [(k, k / 100, q) for k, q in zip(range(1, 100), qs)]
-    rows.append((100, 1.0, ext["hi"] + CUT_MARGIN))
-    return rows
+    """(partition_id, percentile, longitude) for cuts 0..100; none without points."""
+    shares = [k / 100 for k in range(101)]
+    cuts = ranking.exact_quantiles(pts, "x", shares, rows_per_bucket)
+    if cuts[0] is None:
+        return []
+    cuts[0] -= CUT_MARGIN
+    cuts[100] += CUT_MARGIN
+    return list(zip(range(101), shares, cuts))
 
 
 def longitude_cuts(spark: SparkSession, root: str) -> DataFrame:

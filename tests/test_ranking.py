@@ -30,3 +30,9 @@ def test_exact_quantiles_match_interpolation_formula(spark):
         lo = int(np.floor(h))
         want = s[lo] + (h - lo) * (s[min(lo + 1, n - 1)] - s[lo])
         assert abs(q - want) < 1e-9
+
+
+def test_quantiles_of_one_value_and_of_none(spark):
+    same = spark.range(1000).selectExpr("2.5D AS x")
+    assert ranking.exact_quantiles(same, "x", [0.0, 0.3, 1.0], rows_per_bucket=10) == [2.5, 2.5, 2.5]
+    assert ranking.exact_quantiles(same.where("x > 3"), "x", [0.5]) == [None]
