@@ -9,8 +9,9 @@ signatures agree in a register with the probability Jaccard similarity of their
 Copies with the same words are folded into one document first. Signatures are cut into bands, and
 documents are sorted by band, so that near duplicates become neighbours: each is paired with
 its neighbour and with the first of its run, which keeps the number of pairs in proportion to the
-documents, however large a group of copies is. The Jaccard similarity of the shingle sets
-themselves decides on each pair, and connected documents form a class.
+documents, however large a group of copies is. Where four or more documents share a band and are
+not of one class yet, their rarest shingles find every pair that can be similar enough. The Jaccard
+similarity of the shingle sets themselves decides on each pair, and connected documents form a class.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ REGISTERS, ROWS = 80, 4
 # Registers that must agree before a pair's texts are compared: four and a half standard
 # deviations below what pairs at SIMILAR_FROM show.
 LEAST_AGREEMENT = int(REGISTERS * 0.6)
+# Documents are compared by rare shingles within steps of size, each this much larger than the last.
+SIZE_STEP = 1.02
 
 
 def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,7 +118,8 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs among the sorted rows of a partition, and its first and last row.
 
-    Pairs have edge 0; the first row has edge 1 and the last one edge 2, with the band as b.
+    Pairs have edge 0. The first row has edge 1 and the first of the last run edge 2, with the band
+    as b.
     """
     part = TaskContext.get().partitionId()
     last = leader = None
@@ -145,7 +149,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             last, leader = (band[-1], ids[-1]), (band[-1], heads[-1])
     if last is not None:
         yield pa.RecordBatch.from_pylist(
-            [dict(zip(names, (part, 2, int(last[1]), int(last[0]))))], _PAIRS)
+            [dict(zip(names, (part, 2, int(leader[1]), int(leader[0]))))], _PAIRS)
 
 
 _PAIRS = pa.schema([("part", pa.int32()), ("edge", pa.int32()), ("a", pa.int64()),
@@ -174,18 +178,35 @@ def _similar(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Rec
                 [c.slice(begin, n).filter(pa.array(alike)) for c in batch.columns[:2]], ["a", "b"])
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Distinct pairs of documents that share a band and enough registers."""
+def _distinct_shingles(rows: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
+    """Each shingle of a text once, with the number of them as the text's size."""
+    text, hashes, _ = shingles(texts)
+    order = np.lexsort((hashes, text))
+    text, hashes = text[order], hashes[order]
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
+    text, hashes = text[new], hashes[new]
+    return pa.RecordBatch.from_arrays(
+        [rows.column("doc_id").take(pa.array(text)), pa.array(hashes.view(np.int64)),
+         pa.array(np.bincount(text, minlength=len(texts))[text])], ["doc_id", "shingle", "size"])
+
+
+def band_pairs(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of neighbours and of run starts with their runs, and the pairs between partitions."""
     rows = sketches.select("doc_id", "signature").mapInArrow(
         _bands, "band long, following long, doc_id long").orderBy("band", "following", "doc_id")
     found = keep(rows.mapInArrow(_neighbours, "part int, edge int, a long, b long"))
-    # A band can go on in the next partition: join the last row there to the first one here.
+    # A band can go on in the next partition: join the start of its run there to the one here.
     # There are two such rows for each partition, whatever the size of the input.
     bridges = found.where("edge > 0").selectExpr(
         "edge", "a", "b", "lead(a) OVER (ORDER BY part, edge) AS next_a",
         "lead(b) OVER (ORDER BY part, edge) AS next_b").where(
         "edge = 2 AND b = next_b").selectExpr("a", "next_a AS b")
-    pairs = found.where("edge = 0").select("a", "b").union(bridges)
+    return found.where("edge = 0").select("a", "b"), bridges
+
+
+def agreeing(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Distinct pairs whose signatures agree in enough registers."""
     pairs = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").where("a < b").distinct()
     own = sketches.select("doc_id", "signature")
     agree = "aggregate(zip_with(x, y, (p, q) -> int(p = q)), 0, (n, e) -> n + e)"
@@ -194,6 +215,56 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
             .where(F.col("agreement") >= LEAST_AGREEMENT))
 
 
+def crowded(near: DataFrame, bridges: DataFrame, classes: DataFrame) -> DataFrame:
+    """Documents, with their class, in runs of four or more that hold several classes.
+
+    Shorter runs have all their pairs among `near`. Runs that go on in another partition count as
+    long and mixed.
+    """
+    near = near.join(classes.toDF("a", "of_a"), "a", "left").join(
+        classes.toDF("b", "of_b"), "b", "left").selectExpr(
+        "a", "b", "coalesce(of_a, a) != coalesce(of_b, b) AS apart")
+    heads = near.groupBy("a").agg(F.count("*").alias("n"), F.max("apart").alias("mixed")).where(
+        "n >= 3 AND mixed").select("a")
+    heads = heads.union(bridges.select("a")).union(bridges.select("b")).distinct()
+    members = heads.union(near.join(heads, "a", "left_semi").select("b")).distinct().toDF("doc_id")
+    return members.join(classes.toDF("doc_id", "class"), "doc_id", "left").select(
+        "doc_id", F.coalesce("class", "doc_id").alias("class"))
+
+
+def rare_shingle_pairs(texts: DataFrame, least: float) -> DataFrame:
+    """All pairs of `texts` (doc_id, class, text) of two classes that can be similar enough.
+
+    With the shingles of every text in one order, rarest first, the first one that two texts share
+    has all their shared shingles at or after its place in both. Texts of sizes n and m need
+    least / (1 + least) * (n + m) of them, so a shingle at a late place only counts for small
+    partners. Text that thousands of documents have in common comes last and makes no pairs.
+    """
+    rows = map_texts(texts.select("doc_id", "text"), _distinct_shingles,
+                     "doc_id long, shingle long, size long")
+    shared = rows.selectExpr("*", "count(*) OVER (PARTITION BY shingle) AS texts").where("texts > 1")
+    # shingles of one text alone come before all others
+    placed = shared.selectExpr(
+        "doc_id", "shingle", "size", "size - count(*) OVER (PARTITION BY doc_id) - 1 + "
+        "row_number() OVER (PARTITION BY doc_id ORDER BY texts, shingle) AS place")
+    step = f"CAST(floor(ln(greatest(1D, {{}})) / ln({SIZE_STEP}D)) AS int)"
+    placed = placed.selectExpr(
+        "doc_id", "shingle", "size", f"size * {least}D - 1e-6D AS smallest",
+        f"least(size / {least}D, (size - place) * {(1 + least) / least}D - size) + 1e-6D AS largest"
+    ).where("largest >= smallest").selectExpr(
+        "doc_id", "shingle", f"{step.format('size')} AS own",
+        f"explode(sequence({step.format('smallest')}, {step.format('largest')})) AS other")
+    placed = keep(placed.join(texts.select("doc_id", "class"), "doc_id"))
+    # Classes are paired before their members, so that a large class makes no pairs with itself.
+    kinds = placed.select("shingle", "own", "other", "class").distinct()
+    pairs = kinds.withColumnRenamed("class", "of_a").join(
+        kinds.toDF("shingle", "other", "own", "of_b"), ["shingle", "own", "other"]).where("of_a < of_b")
+    return (pairs.join(placed.toDF("a", "shingle", "own", "other", "of_a"),
+                       ["shingle", "own", "other", "of_a"])
+            .join(placed.toDF("b", "shingle", "other", "own", "of_b"),
+                  ["shingle", "own", "other", "of_b"]).select("a", "b").distinct())
+
+
 def duplicate_classes(docs: DataFrame, least: float = SIMILAR_FROM) -> DataFrame:
     """Class of each row of `docs` (doc_id, text): the smallest doc_id of its near duplicates.
 
@@ -208,26 +279,33 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILAR_FROM) -> DataFrame
     known = sketches.where("doc_id IS NOT NULL AND (words_1 != 0 OR words_2 != 0)")
     kinds = keep(known.groupBy(*words).agg(F.min("doc_id").alias("doc_id"),
                                            F.first("signature").alias("signature")))
-    pairs = keep(candidate_pairs(kinds))
+    near, bridges = band_pairs(kinds)
+    pairs = keep(agreeing(near.union(bridges), kinds))
     texts = pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id")
     texts = keep(own.where("text IS NOT NULL").join(texts, "doc_id", "left_semi")
                  .dropDuplicates(["doc_id"]))
 
-    def verified(some: DataFrame) -> DataFrame:
+    def verified(some: DataFrame, texts: DataFrame) -> DataFrame:
         both = some.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(
             texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
         return both.mapInArrow(lambda batches: _similar(batches, least), "a long, b long")
 
     # Each document's most similar partner first; then only pairs that still join two classes.
     likely = pairs.groupBy("b").agg(F.max_by("a", F.struct("agreement", "a")).alias("a"))
-    links = keep(verified(likely))
+    links = keep(verified(likely, texts))
     classes = connected_components(links)
     side = [classes.toDF(c, f"of_{c}") for c in ("a", "b")]
     rest = pairs.join(side[0], "a", "left").join(side[1], "b", "left").where(
         "coalesce(of_a, a) != coalesce(of_b, b)")
+    members = crowded(near, bridges, classes)
+    members = keep(own.where("text IS NOT NULL").join(members, "doc_id")
+                   .dropDuplicates(["doc_id"]))
+    hidden = agreeing(rare_shingle_pairs(members, least), kinds).join(pairs, ["a", "b"], "left_anti")
     copies = known.select("doc_id", *words).join(
         kinds.select(*words, F.col("doc_id").alias("b")), words).where("doc_id != b")
-    links = links.union(verified(rest)).union(copies.select("doc_id", "b"))
+    links = links.union(verified(rest, texts)).union(verified(
+        hidden, members.select("doc_id", "text"))).union(
+        copies.select("doc_id", "b"))
     classes = connected_components(links)
     return own.select("doc_id").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("class_id"))

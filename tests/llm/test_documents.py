@@ -62,6 +62,19 @@ def test_near_duplicates_match_comparing_all_pairs(spark, empty):
     assert near_duplicates.duplicate_classes(empty).count() == 0
 
 
+def test_near_duplicates_among_many_texts_just_below_the_limit(spark):
+    """Made-up texts from one template share 0.78 of their shingles, those of a pair 0.81."""
+    shared, texts = [f"form{k}" for k in range(267)], []
+    for i in range(400):
+        own = [f"own{i}x{k}" for k in range(37)]
+        if i >= 360:
+            own[:5] = texts[i - 360].split()[267:272]
+        texts.append(" ".join(shared + own))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.duplicate_classes(docs).collect()
+    assert dict(map(tuple, found)) == {i: i - 360 * (i >= 360) for i in range(400)}
+
+
 def test_leaks_with_other_numbers_and_names(spark, empty):
     question = ("A train leaves Paris at 10 km per hour and John Smith walks 10 km to the station "
                 "before the train arrives there.")
