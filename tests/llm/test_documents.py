@@ -93,6 +93,20 @@ def test_leaks_with_other_numbers_and_names(spark, empty):
     assert decontaminate.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def leaked(items, texts):
+    found = decontaminate.Benchmark(list(range(len(items))), items).leaks(texts, 0.5)
+    return set(zip(found["text"], found["item"]))
+
+
+def test_leaks_of_questions_whose_sentences_begin_with_names():
+    question = ("Alice is 7 years older than Beth. Beth is 3 years older than Carol. Carol is 12. "
+                "How old is Alice?")
+    other = question
+    for old, new in (("Alice", "Zoe"), ("Beth", "Yann"), ("Carol", "Xenia"), ("7", "4"), ("12", "30")):
+        other = other.replace(old, new)
+    assert leaked([question], [other, "It rained. " + other, prose(200), ""]) == {(0, 0), (1, 0)}
+
+
 def test_field_agrees_with_all_paths():
     rng = np.random.default_rng(1)
     field = LineCrf(rng.normal(size=3), rng.normal(size=(2, 2)))
