@@ -5,7 +5,8 @@ Windows of template words are hashed and looked up among those of the benchmark.
 has placeholders, the values behind them must be consistent: one value of the question stands for
 one value of the document throughout. A document leaks an item that has most of its windows in it.
 
-A capital at the start of a sentence may begin a name or not, so texts are read both ways.
+A capital at the start of a sentence may begin a name or not, so texts are read both ways. Items with
+too few plain words for a window are looked up by their exact words and values.
 """
 
 from __future__ import annotations
@@ -51,6 +52,8 @@ def _tables() -> tuple[np.ndarray, np.ndarray]:
                       | _STOP * (char in ".!?:;\n"))
         if char.isupper() and len(char.lower()) == 1:
             lower[code] = ord(char.lower())
+    for begin, end in _UNSPACED:
+        kind[begin:end] |= _ALONE
     return kind, lower
 
 
@@ -207,6 +210,14 @@ class Benchmark:
     def __init__(self, item_ids: list[int], texts: list[str]):
         self.item_ids = np.array(item_ids, np.int64)
         self.readings = [Reading(texts, open_names) for open_names in (False, True)]
+        words = self.readings[0].words
+        lengths = np.diff(words.word_bounds)
+        few = (self.readings[0].windows == 0) & (lengths > 0)
+        self.exact = {}
+        for size in np.unique(lengths[few]).tolist():
+            own = _runs(words.words, words.word_bounds, size)
+            fits = few[own[1]] & (lengths[own[1]] == size)
+            self.exact[size] = Lookup(*(column[fits] for column in own))
 
     def leaks(self, texts: list[str], least_share: float) -> pd.DataFrame:
         """Pairs of text and item, with the larger share of the item's windows of both readings."""
@@ -214,6 +225,9 @@ class Benchmark:
         for reading in self.readings:
             docs = templates(texts, reading.open_names)
             found.append(reading.shares(docs))
+        for size, lookup in self.exact.items():
+            hits = lookup.hits(*_runs(docs.words, docs.word_bounds, size))
+            found.append(hits[["text", "item"]].assign(share=1.0))
         pairs = pd.concat(found).groupby(["text", "item"])["share"].max().reset_index()
         return pairs[pairs["share"] >= least_share]
 

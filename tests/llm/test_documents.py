@@ -107,6 +107,13 @@ def test_leaks_of_questions_whose_sentences_begin_with_names():
     assert leaked([question], [other, "It rained. " + other, prose(200), ""]) == {(0, 0), (1, 0)}
 
 
+def test_leaks_of_items_with_few_plain_words():
+    items = ["What is 37 * 14?", "Solve 3x + 5 = 20 for x.", "水的沸点是多少？", "Who is John Smith?", "?"]
+    texts = [f"Some words before. {item} And after." for item in items[:4]]
+    texts += ["What is 38 * 14?", "请问水的沸点是多少呢", "Who is John Doe?", ""]
+    assert leaked(items, texts) == {(0, 0), (1, 1), (2, 2), (3, 3), (5, 2)}
+
+
 def test_field_agrees_with_all_paths():
     rng = np.random.default_rng(1)
     field = LineCrf(rng.normal(size=3), rng.normal(size=(2, 2)))
