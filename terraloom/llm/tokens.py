@@ -3,7 +3,8 @@
 A byte-level BPE splits a text into pre-tokens by a fixed pattern and merges bytes only inside
 them, so equal pre-tokens always give equal ids. Natural text repeats its words: splitting a
 batch with array operations and handing only its distinct pre-tokens to the tokenizers library
-gives the same ids as encoding every text, at a fraction of the time.
+gives the same ids as encoding every text, at a fraction of the time. Texts that hold one of the
+vocabulary's added tokens, such as an end-of-text mark, go to the library whole.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kinds = self._kinds()
         self.known: dict[str, np.ndarray] = {}
 
@@ -103,7 +104,7 @@ class Encoder:
         if not joined:
             return np.zeros(0, np.uint32), counts
         codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        if codes.max() >= 0x10000:
+        if codes.max() >= 0x10000 or any(token in joined for token in self.added):
             return self._encode_each(texts)
         bounds = np.cumsum([0] + [len(t) for t in texts])
         starts = self._starts(codes, bounds)
@@ -137,7 +138,7 @@ class Encoder:
         return [self.known[p] for p in pieces]
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Texts with characters beyond the basic plane go to the library whole."""
+        """Texts with added tokens or characters beyond the basic plane go to the library whole."""
         if len(texts) > 1:
             parts, counts = [], [0]
             for text in texts:

@@ -1,5 +1,6 @@
 """N-gram scores, token ids, token counts and packing against plain per-document versions."""
 
+import functools
 import math
 import random
 import zlib
@@ -7,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from terraloom.llm import language_model, packing, token_counts, token_files
 from terraloom.llm.storage import shared_folder
@@ -18,6 +20,7 @@ TEXTS = ["", None, " ", "one", "the river the river the river runs", "a  b\n\n\t
          " ".join(random.choice(WORDS) for _ in range(3000))]
 TEXTS += [" ".join(random.choice(WORDS[:6]) for _ in range(random.randint(1, 60)))
           for _ in range(40)]
+TEXTS += ["one <|endoftext|> two", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -31,8 +34,13 @@ def empty(spark):
     return spark.createDataFrame([], "doc_id long, text string")
 
 
+@functools.cache
+def library():
+    return Tokenizer.from_file(tokenizer_path())
+
+
 def token_ids(text):
-    return encoder(tokenizer_path()).tokenizer.encode(text or "", add_special_tokens=False).ids
+    return library().encode(text or "", add_special_tokens=False).ids
 
 
 def checksum(ids):
@@ -42,6 +50,12 @@ def checksum(ids):
 def test_encoder_gives_the_ids_of_the_library():
     signs = "ab Zé1²9 \n\t'srevlltdm!.\x85\x1c漢٣_|'' "
     texts = ["".join(random.choice(signs) for _ in range(random.randint(0, 50))) for _ in range(3000)]
+    texts += ["<|endof", "text|>"]
+    check_ids(texts)
+    check_ids(texts[:50] + ["one <|endoftext|> two", "<|endoftext|>"])
+
+
+def check_ids(texts):
     ids, bounds = encoder(tokenizer_path()).encode(texts)
     for text, begin, end in zip(texts, bounds[:-1], bounds[1:]):
         assert ids[begin:end].tolist() == token_ids(text), repr(text)
