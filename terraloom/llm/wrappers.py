@@ -25,9 +25,9 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 # Elements, and names of classes and ids, that never hold an article's own text.
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog"}
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|header|menu|"
+    r"(?:^|\s)(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|header|menu|"
     r"modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sidebar|social|"
-    r"sponsor\w*|subscribe)(?:$|[\s_-])", re.I)
+    r"sponsor\w*|subscribe)(?:$|\s)", re.I)
 
 Token = tuple[str, str]  # ("<", label), (">", name) or ("#", text)
 
@@ -59,9 +59,13 @@ def tokens(page: str) -> list[Token]:
 
 
 def is_aside(label: str) -> bool:
-    """Whether an element with this label is a menu, notice, advert or the like."""
+    """Whether an element with this label is a menu, notice, advert or the like.
+
+    The page itself never is: names on `html` and `body` tell what else the page has.
+    """
     name, _, names = label.partition(" ")
-    return name in ASIDE or bool(names and ASIDE_NAMES.search(names))
+    return name in ASIDE or bool(
+        names and name not in ("html", "body") and ASIDE_NAMES.search(names))
 
 
 @dataclass
@@ -174,7 +178,8 @@ def main_part(wrapper: Part) -> str:
     while todo:
         part = todo.pop()
         named.setdefault(part.label.split(" ", 1)[0], part.label)
-        todo.extend(p for p in part.parts if not is_aside(p.label))
+        todo.extend(p for p in part.parts
+                    if p.label.split(" ", 1)[0] in ("article", "main") or not is_aside(p.label))
     for name in ("article", "main"):
         if name in named:
             return name
@@ -198,7 +203,8 @@ def extract(page: str, main: str) -> str:
     inside = _spans(stream, lambda label: label == main or label.split(" ", 1)[0] == main)
     inside = inside or _spans(stream, lambda label: label == "body" or label.startswith("body "))
     text: list[str] = []
-    for begin, end in inside or [(0, len(stream))]:
+    # the elements' own start tags are left out, so that their names are not tested
+    for begin, end in [(begin + 1, end) for begin, end in inside] or [(0, len(stream))]:
         k = begin
         skipped = dict(_spans(stream[begin:end], is_aside))
         while k < end:

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from terraloom.llm import (components, decontaminate, line_quality, near_duplicates, page_text,
-                           quality_rules, toxicity)
+                           quality_rules, toxicity, wrappers)
 from terraloom.llm.crf import LineCrf
 from terraloom.llm.gru import WindowGru
 from terraloom.llm.lines import describe
@@ -242,3 +242,11 @@ def test_page_text_with_and_without_article_elements(spark):
     assert texts[10] == "T Bold x < y"
     assert texts[11] == texts[12] == ""
     assert page_text.extract_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("names", ["post category-social", "post no-sidebar", "has-comments", "social"])
+def test_page_text_whatever_the_names_of_the_main_element(names):
+    article = f"<body class='{names}'><article class='{names}'><p>Text</p><p class=social>Share</p></article>"
+    plain = f"<html class='{names}'><body class='{names}'><p>Text</p><div class='big ad'>Buy</div>"
+    for html in (article, plain):
+        assert wrappers.extract(html, wrappers.main_part(wrappers.infer([html]))) == "Text"
