@@ -297,13 +297,16 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILAR_FROM) -> DataFrame
     side = [classes.toDF(c, f"of_{c}") for c in ("a", "b")]
     rest = pairs.join(side[0], "a", "left").join(side[1], "b", "left").where(
         "coalesce(of_a, a) != coalesce(of_b, b)")
+    links = keep(links.union(verified(rest, texts)))
+    # Large groups of copies are one class by now, so that they make no more pairs.
+    classes = connected_components(links)
     members = crowded(near, bridges, classes)
     members = keep(own.where("text IS NOT NULL").join(members, "doc_id")
                    .dropDuplicates(["doc_id"]))
     hidden = agreeing(rare_shingle_pairs(members, least), kinds).join(pairs, ["a", "b"], "left_anti")
     copies = known.select("doc_id", *words).join(
         kinds.select(*words, F.col("doc_id").alias("b")), words).where("doc_id != b")
-    links = links.union(verified(rest, texts)).union(verified(
+    links = links.union(verified(
         hidden, members.select("doc_id", "text"))).union(
         copies.select("doc_id", "b"))
     classes = connected_components(links)
