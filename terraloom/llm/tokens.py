@@ -18,7 +18,7 @@ from terraloom.llm.textarrays import span_hashes
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Pre-tokens whose ids a worker remembers between batches; the memory is emptied when full.
-REMEMBERED = 400_000
+REMEMBERED = 2_000_000
 
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 
@@ -29,22 +29,28 @@ def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str
 
 
 @functools.cache
-def encoder(path: str) -> "Encoder":
+def encoder(path: str, plain: bool = False) -> "Encoder":
     """One encoder for each vocabulary and worker process."""
-    return Encoder(path)
+    return Encoder(path, plain)
 
 
 class Encoder:
-    """Encodes batches of texts with a byte-level BPE vocabulary of the tokenizers library."""
+    """Encodes batches of texts with a byte-level BPE vocabulary of the tokenizers library.
 
-    def __init__(self, path: str):
+    With `plain`, the strings of the vocabulary's added tokens are text like any other.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer.encode_special_tokens = plain
+        self.added = [] if plain else [
+            t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kinds = self._kinds()
-        self.known: dict[str, np.ndarray] = {}
+        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self._forget()
 
     def _kinds(self) -> np.ndarray:
         """How the library's own splitter treats each character of the basic plane.
@@ -104,46 +110,84 @@ class Encoder:
         if not joined:
             return np.zeros(0, np.uint32), counts
         codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        if codes.max() >= 0x10000 or any(token in joined for token in self.added):
-            return self._encode_each(texts)
         bounds = np.cumsum([0] + [len(t) for t in texts])
+        special = np.searchsorted(bounds, np.flatnonzero(codes >= 0x10000), side="right") - 1
+        if len(special) or any(token in joined for token in self.added):
+            return self._encode_special(texts, set(special.tolist()))
         starts = self._starts(codes, bounds)
         ends = np.append(starts[1:], len(codes))
         import pandas as pd
 
-        which, _ = pd.factorize(span_hashes(codes, starts, ends))
-        sample = np.empty(which.max() + 1, np.int64)
+        which, hashes = pd.factorize(span_hashes(codes, starts, ends))
+        sample = np.empty(len(hashes), np.int64)
         sample[which[::-1]] = np.arange(len(which))[::-1]
-        pieces = [joined[a:b] for a, b in zip(starts[sample].tolist(), ends[sample].tolist())]
-        found = self._ids(pieces)
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        offsets = np.cumsum(lengths) - lengths
-        per_token = lengths[which]
+        place = self._places(joined, starts[sample], ends[sample], hashes)[which]
+        per_token = self.lengths[place]
         total = np.zeros(len(which) + 1, np.int64)
         np.cumsum(per_token, out=total[1:])
-        ids = np.concatenate(found)[np.repeat(offsets[which] - total[:-1], per_token)
-                                    + np.arange(total[-1])]
+        ids = self.ids[np.repeat(self.offsets[place] - total[:-1], per_token)
+                       + np.arange(total[-1])]
         return ids, total[np.searchsorted(starts, bounds)]
 
-    def _ids(self, pieces: list[str]) -> list[np.ndarray]:
-        missing = [p for p in pieces if p not in self.known]
-        if len(self.known) + len(missing) > REMEMBERED:
-            self.known = {}
-            missing = pieces
-        for k in range(0, len(missing), 20_000):
-            part = missing[k:k + 20_000]
-            for piece, coded in zip(part, self.tokenizer.encode_batch_fast(
-                    part, add_special_tokens=False)):
-                self.known[piece] = np.array(coded.ids, np.uint32)
-        return [self.known[p] for p in pieces]
-
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _forget(self) -> None:
+        """Known pre-tokens by their sorted hashes, with where their ids lie among all ids."""
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.offsets, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _places(self, text: str, starts: np.ndarray, ends: np.ndarray,
+                hashes: np.ndarray) -> np.ndarray:
+        """Places of pre-tokens among the known ones, after the missing ones are encoded."""
+        place = np.searchsorted(self.hashes, hashes)
+        missing = np.flatnonzero(np.append(self.hashes, np.uint64(0))[place] != hashes)
+        if not len(missing):
+            return place
+        if len(missing) + len(self.hashes) > REMEMBERED:
+            self._forget()
+            missing = np.arange(len(hashes))
+        ids, lengths = self._encode_pieces(
+            [text[a:b] for a, b in zip(starts[missing].tolist(), ends[missing].tolist())])
+        offsets = len(self.ids) + np.cumsum(lengths) - lengths
+        self.ids = np.append(self.ids, ids)
+        known = np.append(self.hashes, hashes[missing])
+        order = np.argsort(known)
+        self.hashes = known[order]
+        self.offsets = np.append(self.offsets, offsets)[order]
+        self.lengths = np.append(self.lengths, lengths)[order]
+        return np.searchsorted(self.hashes, hashes)
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pre-tokens end to end, and the number of ids of each.
+
+        The library takes them as lines of one text, which costs it far less than a text for each.
+        Nothing but a line end has a line end's id. White space would join the lines, so it goes alone.
+        """
+        blank = np.fromiter((p[-1].isspace() for p in pieces), bool, len(pieces))
+        lines = [p for p, alone in zip(pieces, blank) if not alone]
+        coded = self.tokenizer.encode_batch_fast(
+            ["\n".join(lines[k:k + 5000]) + "\n" for k in range(0, len(lines), 5000)]
+            + [p for p, alone in zip(pieces, blank) if alone], add_special_tokens=False)
+        n = len(coded) - int(blank.sum())
+        ids = np.concatenate([np.zeros(0, np.uint32)] + [np.array(c.ids, np.uint32)
+                                                         for c in coded[:n]])
+        ends = np.flatnonzero(ids == self.line_end[0])
+        spaces = [np.array(c.ids, np.uint32) for c in coded[n:]]
+        lengths = np.empty(len(pieces), np.int64)
+        lengths[~blank] = np.diff(ends, prepend=-1) - 1
+        lengths[blank] = [len(c) for c in spaces]
+        parts = np.concatenate([np.delete(ids, ends), *spaces])
+        # from lines first and spaces last back to the order of the pieces
+        order = np.append(np.flatnonzero(~blank), np.flatnonzero(blank))
+        before = np.empty(len(pieces), np.int64)
+        before[order] = np.cumsum(lengths[order]) - lengths[order]
+        at = np.repeat(before - (np.cumsum(lengths) - lengths), lengths) + np.arange(len(parts))
+        return parts[at], lengths
+
+    def _encode_special(self, texts: list[str], special: set[int]) -> tuple[np.ndarray, np.ndarray]:
         """Texts with added tokens or characters beyond the basic plane go to the library whole."""
-        if len(texts) > 1:
-            parts, counts = [], [0]
-            for text in texts:
-                parts.append(self.encode([text])[0])
-                counts.append(counts[-1] + len(parts[-1]))
-            return np.concatenate(parts), np.array(counts, np.int64)
-        coded = self.tokenizer.encode(texts[0], add_special_tokens=False)
-        return np.array(coded.ids, np.uint32), np.array([0, len(coded.ids)], np.int64)
+        special |= {i for i, text in enumerate(texts) if any(token in text for token in self.added)}
+        ids, bounds = self.encode([t if i not in special else "" for i, t in enumerate(texts)])
+        parts = np.split(ids, bounds[1:-1])
+        for i in special:
+            coded = self.tokenizer.encode(texts[i], add_special_tokens=False)
+            parts[i] = np.array(coded.ids, np.uint32)
+        return np.concatenate(parts), np.cumsum([0] + [len(p) for p in parts])
