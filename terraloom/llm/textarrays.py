@@ -91,6 +91,12 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         return out
 
 
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Runs of `values` with the given starts and sizes, end to end."""
+    before = np.cumsum(sizes) - sizes
+    return values[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
+
+
 def slices(texts: list[str], chars: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of texts that together hold about `chars` characters."""
     begin, size = 0, 0

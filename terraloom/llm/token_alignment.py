@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from terraloom.llm.storage import keep, shared_folder
-from terraloom.llm.textarrays import slices
-from terraloom.llm.tokens import encoder, tokenizer_path
+from terraloom.llm.textarrays import gather, slices
+from terraloom.llm.tokens import PieceIds, encoder, tokenizer_path
 
 PIECES_FILE = "piece_bpe_32k.model"
 # Not more than this many pairs can each hold more than one in so many links, so the table of frequent
@@ -32,80 +33,126 @@ SCHEMA = ("row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha2
           "pairs array<long>, times array<int>")
 
 
-class Pieces:
-    """A sentencepiece vocabulary with the bytes of each of its pieces."""
+class Entries:
+    """Byte strings by number, which joins any of them with a few array operations."""
 
-    def __init__(self, path: str):
-        import sentencepiece
+    def __init__(self, entries: list[bytes]):
+        self.sizes = np.array([len(e) for e in entries])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.flat = np.frombuffer(b"".join(entries), np.uint8)
+
+    def join(self, which: np.ndarray) -> np.ndarray:
+        return gather(self.flat, self.starts[which], self.sizes[which])
 
-        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.bytes = [self._bytes(i) for i in range(self.model.get_piece_size())]
-        self.sizes = np.array([len(b) for b in self.bytes])
 
-    def _bytes(self, piece: int) -> bytes:
-        text = self.model.id_to_piece(piece)
-        if self.model.is_byte(piece):
-            return bytes([int(text[1:-1], 16)])
-        return text.replace("\u2581", " ").encode()
+def piece_bytes(model) -> Entries:
+    """Bytes of each piece of a sentencepiece vocabulary, whose sign for a space is U+2581."""
+    pieces = [(model.id_to_piece(i), model.is_byte(i)) for i in range(model.get_piece_size())]
+    return Entries([bytes([int(text[1:-1], 16)]) if byte else text.replace("\u2581", " ").encode()
+                    for text, byte in pieces])
+
+
+def token_bytes(tokenizer) -> Entries:
+    """Bytes of each entry of a byte-level vocabulary, which writes a byte as a character.
+
+    Printable characters of Latin-1 stand for themselves, the other bytes for those from 256 on.
+    """
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    entries = [b""] * (max(vocabulary.values()) + 1)
+    for text, i in vocabulary.items():
+        entries[i] = bytes(byte[c] for c in text) if all(c in byte for c in text) else b""
+    return Entries(entries)
 
 
-class ByteTokens:
-    """Sizes and bytes of the entries of a byte-level vocabulary, which writes a byte as a character."""
+class PieceEncoder:
+    """Encodes batches of texts with a sentencepiece vocabulary, each distinct word only once.
+
+    No piece of the vocabulary goes on after a word's end, so that words can be encoded alone.
+    """
 
     def __init__(self, path: str):
-        tokenizer = encoder(path, plain=True).tokenizer
-        entries = sorted(tokenizer.get_vocab(with_added_tokens=True).items(), key=lambda e: e[1])
-        # Printable characters of Latin-1 stand for themselves, the other bytes for what follows 255.
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [b for b in range(256) if b not in shown]
-        byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
-        self.bytes = [b""] * (entries[-1][1] + 1)
-        for text, i in entries:
-            self.bytes[i] = bytes(byte[c] for c in text) if all(c in byte for c in text) else b""
-        self.sizes = np.array([len(b) for b in self.bytes])
+        import sentencepiece
+
+        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.words = PieceIds(self._encode_words)
+        names = map(self.model.id_to_piece, range(self.model.get_piece_size()))
+        if any("\u2581" in name.lstrip("\u2581") for name in names):
+            raise ValueError(f"{path} has pieces of several words")
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # The library puts the first space back, but not before an empty text.
+        found = self.model.encode([w[1:] for w in words], num_threads=1)
+        if " " in words:
+            found[words.index(" ")] = [self.model.piece_to_id("\u2581")]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()), sizes
+
+    def encode(self, spaced: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts with a space before them, end to end, and the number of ids before each."""
+        text = "".join(spaced)
+        bounds = np.cumsum([0] + [len(t) for t in spaced])
+        if not text:
+            return np.zeros(0, np.uint32), bounds
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        starts = codes == 32
+        starts[1:] &= codes[:-1] != 32
+        starts[bounds[:-1][bounds[:-1] < len(codes)]] = True
+        starts = np.flatnonzero(starts)
+        ids, before = self.words.encode(text, codes, starts, np.append(starts[1:], len(codes)))
+        return ids, before[np.searchsorted(starts, bounds)]
 
 
 @functools.cache
-def vocabularies(byte_path: str, piece_path: str) -> tuple[ByteTokens, Pieces]:
-    """Both vocabularies, read once in each worker process."""
-    return ByteTokens(byte_path), Pieces(piece_path)
+def vocabularies(byte_path: str, piece_path: str):
+    """The second encoder, the bytes of both vocabularies and their ids as decimals with a comma."""
+    second = PieceEncoder(piece_path)
+    tokens, pieces = token_bytes(encoder(byte_path, plain=True).tokenizer), piece_bytes(second.model)
+    names = Entries([b"%d," % i for i in range(max(len(tokens.sizes), len(pieces.sizes)))])
+    return second, tokens, pieces, names
+
+
+def common_ends(ends_a: list[int], ends_b: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each side lie before each place where tokens of both end."""
+    place_a = dict(zip(ends_a, range(1, len(ends_a) + 1)))
+    place_b = dict(zip(ends_b, range(1, len(ends_b) + 1)))
+    common = sorted(place_a.keys() & place_b.keys())
+    return (np.array([place_a[e] for e in common], np.int64),
+            np.array([place_b[e] for e in common], np.int64))
 
 
-def align(a: list[int], ends_a: list[int], b: list[int],
-          ends_b: list[int]) -> tuple[list[int], list[int], str]:
-    """Places in `a` and `b` after each common end, and the groups between them as text."""
-    place_a = dict(zip(ends_a, range(1, len(a) + 1)))
-    place_b = dict(zip(ends_b, range(1, len(b) + 1)))
-    common = sorted(place_a.keys() & place_b.keys())
-    cuts_a, cuts_b = [place_a[e] for e in common], [place_b[e] for e in common]
-    names_a, names_b = list(map(str, a)), list(map(str, b))
-    groups = [f"{names_a[i]}|{names_b[k]}" if j - i == 1 == m - k else
-              f"{','.join(names_a[i:j])}|{','.join(names_b[k:m])}"
-              for i, j, k, m in zip([0, *cuts_a], cuts_a, [0, *cuts_b], cuts_b)]
-    return cuts_a, cuts_b, ";".join(groups)
+def groups_text(a: np.ndarray, cuts_a: np.ndarray, b: np.ndarray, cuts_b: np.ndarray,
+                names: Entries) -> bytes:
+    """The groups between the cuts: ids with commas, a bar between the sides, semicolons between groups."""
+    sizes_a, sizes_b = np.diff(cuts_a, prepend=0), np.diff(cuts_b, prepend=0)
+    at_a = np.arange(len(a)) + np.repeat(cuts_b - sizes_b, sizes_a)
+    at_b = np.arange(len(b)) + np.repeat(cuts_a, sizes_b)
+    both = np.empty(len(a) + len(b), np.int64)
+    both[at_a], both[at_b] = a, b
+    text, ends = names.join(both), np.cumsum(names.sizes[both]) - 1
+    text[ends[at_a[cuts_a - 1]]], text[ends[at_b[cuts_b - 1]]] = ord("|"), ord(";")
+    return text[:-1].tobytes()
 
 
 def _aligned(texts: list[str], byte_path: str, piece_path: str) -> Iterator[tuple]:
-    tokens, pieces = vocabularies(byte_path, piece_path)
+    second, tokens, pieces, names = vocabularies(byte_path, piece_path)
     spaced = [" " + t if t else "" for t in texts]
-    ids, bounds = encoder(byte_path, plain=True).encode(spaced)
-    for text, begin, end, b in zip(spaced, bounds[:-1], bounds[1:],
-                                   pieces.model.encode(texts, num_threads=1)):
+    ids_a, bounds_a = encoder(byte_path, plain=True).encode(spaced)
+    ids_b, bounds_b = second.encode(spaced)
+    for i, text in enumerate(spaced):
+        a, b = ids_a[bounds_a[i]:bounds_a[i + 1]], ids_b[bounds_b[i]:bounds_b[i + 1]].astype(np.int64)
         data = text.encode()
-        a = ids[begin:end]
-        listed = a.tolist()
-        if not text or b"".join([pieces.bytes[i] for i in b]) != data or b"".join(
-                [tokens.bytes[i] for i in listed]) != data:
+        if not text or tokens.join(a).tobytes() != data or pieces.join(b).tobytes() != data:
             yield 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int32)
             continue
-        b_ids = np.array(b)
-        cuts_a, cuts_b, groups = align(listed, np.cumsum(tokens.sizes[a]).tolist(),
-                                       b, np.cumsum(pieces.sizes[b_ids]).tolist())
+        cuts_a, cuts_b = common_ends(np.cumsum(tokens.sizes[a]).tolist(),
+                                     np.cumsum(pieces.sizes[b]).tolist())
+        digest = hashlib.sha256(groups_text(a, cuts_a, b, cuts_b, names)).hexdigest()
         # No token is empty, so exactly one of each side ends at a common end.
-        links = (b_ids[np.array(cuts_b) - 1] << 32) | a[np.array(cuts_a) - 1]
-        pairs, times = np.unique(links, return_counts=True)
-        yield (len(a), len(b), len(cuts_a), hashlib.sha256(groups.encode()).hexdigest(), pairs,
-               times.astype(np.int32))
+        pairs, times = np.unique((b[cuts_b - 1] << 32) | a[cuts_a - 1], return_counts=True)
+        yield len(a), len(b), len(cuts_a), digest, pairs, times.astype(np.int32)
 
 
 def align_texts(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:

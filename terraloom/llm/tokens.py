@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import functools
 import os
+from collections.abc import Callable
 
 import numpy as np
 
-from terraloom.llm.textarrays import span_hashes
+from terraloom.llm.textarrays import gather, span_hashes
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Pre-tokens whose ids a worker remembers between batches; the memory is emptied when full.
@@ -34,6 +35,54 @@ def encoder(path: str, plain: bool = False) -> "Encoder":
     return Encoder(path, plain)
 
 
+class PieceIds:
+    """Ids of pieces of text, each of which `encode_pieces` encodes only once as long as it is known.
+
+    Known pieces are found by their sorted hashes, which tell where their ids lie among all ids.
+    """
+
+    def __init__(self, encode_pieces: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        self.encode_pieces = encode_pieces
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.offsets, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def encode(self, text: str, codes: np.ndarray, starts: np.ndarray,
+               ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces of `text` end to end, and the number of ids before each piece."""
+        import pandas as pd
+
+        which, hashes = pd.factorize(span_hashes(codes, starts, ends))
+        sample = np.empty(len(hashes), np.int64)
+        sample[which[::-1]] = np.arange(len(which))[::-1]
+        place = self._places(text, starts[sample], ends[sample], hashes)[which]
+        sizes = self.lengths[place]
+        return gather(self.ids, self.offsets[place], sizes), np.append(0, np.cumsum(sizes))
+
+    def _places(self, text: str, starts: np.ndarray, ends: np.ndarray,
+                hashes: np.ndarray) -> np.ndarray:
+        """Places of pieces among the known ones, after the missing ones are encoded."""
+        place = np.searchsorted(self.hashes, hashes)
+        missing = np.flatnonzero(np.append(self.hashes, np.uint64(0))[place] != hashes)
+        if not len(missing):
+            return place
+        if len(missing) + len(self.hashes) > REMEMBERED:
+            self._forget()
+            missing = np.arange(len(hashes))
+        ids, lengths = self.encode_pieces(
+            [text[a:b] for a, b in zip(starts[missing].tolist(), ends[missing].tolist())])
+        offsets = len(self.ids) + np.cumsum(lengths) - lengths
+        self.ids = np.append(self.ids, ids)
+        known = np.append(self.hashes, hashes[missing])
+        order = np.argsort(known)
+        self.hashes = known[order]
+        self.offsets = np.append(self.offsets, offsets)[order]
+        self.lengths = np.append(self.lengths, lengths)[order]
+        return np.searchsorted(self.hashes, hashes)
+
+
 class Encoder:
     """Encodes batches of texts with a byte-level BPE vocabulary of the tokenizers library.
 
@@ -50,7 +99,7 @@ class Encoder:
             t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kinds = self._kinds()
         self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        self._forget()
+        self.pieces = PieceIds(self._encode_pieces)
 
     def _kinds(self) -> np.ndarray:
         """How the library's own splitter treats each character of the basic plane.
@@ -116,44 +165,8 @@ class Encoder:
             return self._encode_special(texts, set(special.tolist()))
         starts = self._starts(codes, bounds)
         ends = np.append(starts[1:], len(codes))
-        import pandas as pd
-
-        which, hashes = pd.factorize(span_hashes(codes, starts, ends))
-        sample = np.empty(len(hashes), np.int64)
-        sample[which[::-1]] = np.arange(len(which))[::-1]
-        place = self._places(joined, starts[sample], ends[sample], hashes)[which]
-        per_token = self.lengths[place]
-        total = np.zeros(len(which) + 1, np.int64)
-        np.cumsum(per_token, out=total[1:])
-        ids = self.ids[np.repeat(self.offsets[place] - total[:-1], per_token)
-                       + np.arange(total[-1])]
-        return ids, total[np.searchsorted(starts, bounds)]
-
-    def _forget(self) -> None:
-        """Known pre-tokens by their sorted hashes, with where their ids lie among all ids."""
-        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
-        self.offsets, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def _places(self, text: str, starts: np.ndarray, ends: np.ndarray,
-                hashes: np.ndarray) -> np.ndarray:
-        """Places of pre-tokens among the known ones, after the missing ones are encoded."""
-        place = np.searchsorted(self.hashes, hashes)
-        missing = np.flatnonzero(np.append(self.hashes, np.uint64(0))[place] != hashes)
-        if not len(missing):
-            return place
-        if len(missing) + len(self.hashes) > REMEMBERED:
-            self._forget()
-            missing = np.arange(len(hashes))
-        ids, lengths = self._encode_pieces(
-            [text[a:b] for a, b in zip(starts[missing].tolist(), ends[missing].tolist())])
-        offsets = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.append(self.ids, ids)
-        known = np.append(self.hashes, hashes[missing])
-        order = np.argsort(known)
-        self.hashes = known[order]
-        self.offsets = np.append(self.offsets, offsets)[order]
-        self.lengths = np.append(self.lengths, lengths)[order]
-        return np.searchsorted(self.hashes, hashes)
+        ids, before = self.pieces.encode(joined, codes, starts, ends)
+        return ids, before[np.searchsorted(starts, bounds)]
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pre-tokens end to end, and the number of ids of each.
@@ -179,8 +192,7 @@ class Encoder:
         order = np.append(np.flatnonzero(~blank), np.flatnonzero(blank))
         before = np.empty(len(pieces), np.int64)
         before[order] = np.cumsum(lengths[order]) - lengths[order]
-        at = np.repeat(before - (np.cumsum(lengths) - lengths), lengths) + np.arange(len(parts))
-        return parts[at], lengths
+        return gather(parts, before, lengths), lengths
 
     def _encode_special(self, texts: list[str], special: set[int]) -> tuple[np.ndarray, np.ndarray]:
         """Texts with added tokens or characters beyond the basic plane go to the library whole."""
