@@ -160,9 +160,13 @@ class Encoder:
             return np.zeros(0, np.uint32), counts
         codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         bounds = np.cumsum([0] + [len(t) for t in texts])
-        special = np.searchsorted(bounds, np.flatnonzero(codes >= 0x10000), side="right") - 1
-        if len(special) or any(token in joined for token in self.added):
-            return self._encode_special(texts, set(special.tolist()))
+        special = set((np.searchsorted(bounds, np.flatnonzero(codes >= 0x10000), side="right")
+                       - 1).tolist())
+        for token in self.added:
+            if token in joined:
+                special.update(i for i, text in enumerate(texts) if token in text)
+        if special:
+            return self._encode_special(texts, special)
         starts = self._starts(codes, bounds)
         ends = np.append(starts[1:], len(codes))
         ids, before = self.pieces.encode(joined, codes, starts, ends)
@@ -196,7 +200,6 @@ class Encoder:
 
     def _encode_special(self, texts: list[str], special: set[int]) -> tuple[np.ndarray, np.ndarray]:
         """Texts with added tokens or characters beyond the basic plane go to the library whole."""
-        special |= {i for i, text in enumerate(texts) if any(token in text for token in self.added)}
         ids, bounds = self.encode([t if i not in special else "" for i, t in enumerate(texts)])
         parts = np.split(ids, bounds[1:-1])
         for i in special:
