@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        links = _ordered(both.join(least, "a").where("b > a").select("b", "least"))
+        links = both.join(least, "a").where("b > a").select(
+            F.col("b").alias("a"), F.col("least").alias("b"))
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         links = keep(_ordered(links.join(least, "a").select("b", "least").union(least)))
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

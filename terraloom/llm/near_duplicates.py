@@ -1,10 +1,11 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and exact verification.
 
-A document is a set of five-word shingles whose weights grow with their counts. Each shingle is
-a Poisson process whose rate is its weight; every arrival claims one register of the signature
-if it comes earlier than what the register holds. A shingle is done as soon as its next arrival is
-later than all registers, so long documents cost little more than one arrival per shingle. Two
-signatures agree in a register with the probability Jaccard similarity of their documents.
+A document is a set of five-word shingles. Each shingle is a Poisson process whose rate is its weight;
+every arrival claims one register of the signature if it comes earlier than what the register holds. A
+shingle is done as soon as its next arrival is later than all registers, so long documents cost little
+more than one arrival per shingle. Two signatures agree in a register with the probability Jaccard
+similarity of their documents. All shingles of a set weigh the same, however often a text repeats
+them, so that this is the very similarity that the exact comparison measures.
 
 Copies with the same words are folded into one document first. Signatures are cut into bands, and
 documents are sorted by band, so that near duplicates become neighbours: each is paired with
@@ -62,13 +63,15 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.append(text[at], short), np.append(hashes[at], digests[0, short]), digests
 
 
-def signatures(text: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarray:
-    """ProbMinHash signatures, one row of REGISTERS 32-bit values for each text."""
-    which, elements = pd.factorize(hashes ^ mix(text.astype(np.uint64) + np.uint64(1)))
-    first = np.empty(len(elements), np.int64)
-    first[which[::-1]] = np.arange(len(which))[::-1]
-    weight = 1 + np.log(np.bincount(which, minlength=len(elements)))
+def signatures(text: np.ndarray, hashes: np.ndarray, texts: int,
+               weight: np.ndarray | None = None) -> np.ndarray:
+    """ProbMinHash signatures, one row of REGISTERS 32-bit values for each text.
+
+    `weight` holds the rate of each row's process, by default 1. Of equal rows only the first counts.
+    """
+    first = np.flatnonzero(~pd.Series(hashes ^ mix(text.astype(np.uint64) + np.uint64(1))).duplicated())
     text, hashes = text[first], hashes[first]
+    weight = np.ones(len(first)) if weight is None else weight[first]
     earliest = np.full(texts * REGISTERS, np.inf)
     signature = np.zeros(texts * REGISTERS, np.uint32)
     time, arrival, ahead = np.zeros(len(text)), 0, 1
@@ -265,6 +268,37 @@ def rare_shingle_pairs(texts: DataFrame, least: float) -> DataFrame:
                   ["shingle", "own", "other", "of_b"]).select("a", "b").distinct())
 
 
+def merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Classes (node, class) after `links` (a, b) between their nodes joined some of them.
+
+    A node that `classes` does not list is a class of its own. Only links between different
+    classes go into the search for components, which mostly are few.
+    """
+    side = [classes.toDF(c, f"of_{c}") for c in ("a", "b")]
+    apart = keep(links.join(side[0], "a", "left").join(side[1], "b", "left").selectExpr(
+        "coalesce(of_a, a) AS a", "coalesce(of_b, b) AS b").where("a != b").distinct())
+    if apart.isEmpty():
+        return classes
+    groups = connected_components(apart)
+    old = classes.join(groups.toDF("class", "larger"), "class", "left").selectExpr(
+        "node", "coalesce(larger, class) AS class")
+    new = groups.toDF("node", "class").join(classes, "node", "left_anti")
+    return keep(old.union(new))
+
+
+def first_classes(links: DataFrame) -> DataFrame:
+    """Classes of a forest: `links` has one row (a, b) for each b that is linked to a smaller a.
+
+    Each step doubles how far up the tree a node sees. The few trees that are deeper than the steps
+    reach stay in parts, which later links join.
+    """
+    tree = links.select(F.col("b").alias("node"), F.col("a").alias("class"))
+    for _ in range(2):
+        tree = keep(tree.join(tree.toDF("class", "higher"), "class", "left").selectExpr(
+            "node", "coalesce(higher, class) AS class"))
+    return tree
+
+
 def duplicate_classes(docs: DataFrame, least: float = SIMILAR_FROM) -> DataFrame:
     """Class of each row of `docs` (doc_id, text): the smallest doc_id of its near duplicates.
 
@@ -290,28 +324,36 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILAR_FROM) -> DataFrame
             texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
         return both.mapInArrow(lambda batches: _similar(batches, least), "a long, b long")
 
-    # Each document's most similar partner first; then only pairs that still join two classes.
-    likely = pairs.groupBy("b").agg(F.max_by("a", F.struct("agreement", "a")).alias("a"))
+    # One partner of each document first, the smallest of those that are most surely similar, so
+    # that large groups gather around few documents; then only pairs that still join two classes.
+    surely = f"least(agreement, {int(REGISTERS * 0.9)})"
+    likely = pairs.groupBy("b").agg(F.expr(f"max_by(a, struct({surely}, -a))").alias("a"))
     links = keep(verified(likely, texts))
-    classes = connected_components(links)
+    classes = merged(first_classes(links), links)
     side = [classes.toDF(c, f"of_{c}") for c in ("a", "b")]
     rest = pairs.join(side[0], "a", "left").join(side[1], "b", "left").where(
         "coalesce(of_a, a) != coalesce(of_b, b)")
-    links = keep(links.union(verified(rest, texts)))
+    classes = merged(classes, verified(rest, texts))
     # Large groups of copies are one class by now, so that they make no more pairs.
-    classes = connected_components(links)
-    members = crowded(near, bridges, classes)
-    members = keep(own.where("text IS NOT NULL").join(members, "doc_id")
-                   .dropDuplicates(["doc_id"]))
-    hidden = agreeing(rare_shingle_pairs(members, least), kinds).join(pairs, ["a", "b"], "left_anti")
-    copies = known.select("doc_id", *words).join(
-        kinds.select(*words, F.col("doc_id").alias("b")), words).where("doc_id != b")
-    links = links.union(verified(
-        hidden, members.select("doc_id", "text"))).union(
-        copies.select("doc_id", "b"))
-    classes = connected_components(links)
-    return own.select("doc_id").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", F.coalesce("component", "doc_id").alias("class_id"))
+    members = keep(crowded(near, bridges, classes))
+    if not members.isEmpty():
+        members = keep(own.where("text IS NOT NULL").join(members, "doc_id")
+                       .dropDuplicates(["doc_id"]))
+        hidden = agreeing(rare_shingle_pairs(members, least), kinds).join(
+            pairs, ["a", "b"], "left_anti")
+        classes = merged(classes, verified(hidden, members.select("doc_id", "text")))
+    kinds = kinds.select(*words, F.col("doc_id").alias("node")).join(classes, "node", "left").select(
+        *words, F.coalesce("class", "node").alias("class"))
+    found = keep(known.select("doc_id", *words).join(kinds, words).groupBy("doc_id").agg(
+        F.min("class").alias("class"), F.max("class").alias("other")))
+    # Rows with one doc_id and different texts join the classes of those texts.
+    clashes = found.where("class != other").select("class", "other")
+    if not clashes.isEmpty():
+        groups = connected_components(clashes.toDF("a", "b")).toDF("class", "joint")
+        found = found.join(groups, "class", "left").select(
+            "doc_id", F.coalesce("joint", "class").alias("class"))
+    return own.select("doc_id").join(found.select("doc_id", "class"), "doc_id", "left").select(
+        "doc_id", F.coalesce("class", "doc_id").alias("class_id"))
 
 
 def classes_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,6 +75,25 @@ def test_near_duplicates_among_many_texts_just_below_the_limit(spark):
     assert dict(map(tuple, found)) == {i: i - 360 * (i >= 360) for i in range(400)}
 
 
+def test_near_duplicates_that_repeat_a_line_unequally_often(spark):
+    """Made-up pairs with equal sets of shingles: one text holds a line 300 times, the other twice."""
+    texts = []
+    for i in range(30):
+        line, rest = " ".join(f"l{i}x{k}" for k in range(8)), " ".join(f"r{i}x{k}" for k in range(60))
+        texts += [" ".join([line] * times + [rest]) for times in (300, 2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = dict(map(tuple, near_duplicates.duplicate_classes(docs).collect()))
+    assert found == {i: i - i % 2 for i in range(60)}
+
+
+def test_rows_with_one_id_join_the_classes_of_their_texts(spark):
+    texts = [f"t{k} " * 3 + "and some more words" for k in range(4)]
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (3, texts[1]), (4, texts[2]), (4, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(map(tuple, near_duplicates.duplicate_classes(docs).collect()))
+    assert found == [(1, 1), (2, 1), (2, 1), (3, 1), (4, 4), (4, 4)]
+
+
 def test_leaks_with_other_numbers_and_names(spark, empty):
     question = ("A train leaves Paris at 10 km per hour and John Smith walks 10 km to the station "
                 "before the train arrives there.")
