@@ -36,6 +36,8 @@ REGISTERS, ROWS = 80, 4
 # Registers that must agree before a pair's texts are compared: four and a half standard
 # deviations below what pairs at SIMILAR_FROM show.
 LEAST_AGREEMENT = int(REGISTERS * 0.6)
+# Texts of one side that a task compares with each other at a time, where each has many candidates.
+BLOCK = 64
 # Documents are compared by rare shingles within steps of size, each this much larger than the last.
 SIZE_STEP = 1.02
 
@@ -268,6 +270,42 @@ def rare_shingle_pairs(texts: DataFrame, least: float) -> DataFrame:
                   ["shingle", "own", "other", "of_b"]).select("a", "b").distinct())
 
 
+def _shingle_sets(texts: list[str]) -> list[np.ndarray]:
+    """The distinct shingles of each text."""
+    sets = []
+    for begin, end in slices(texts):
+        text, hashes, _ = shingles(texts[begin:end])
+        order = np.argsort(text, kind="stable")
+        cuts = np.searchsorted(text[order], np.arange(1, end - begin))
+        sets += [np.unique(part) for part in np.split(hashes[order], cuts)]
+    return sets
+
+
+def similar_in_blocks(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Pairs of `pairs` (a, b) with a similarity of at least `least`, where texts have many partners.
+
+    Documents with the same first partner are compared together, in blocks of bounded size: a text
+    goes to a task once for each block that it meets, not once for each partner.
+    """
+    homes = pairs.groupBy("b").agg(F.min("a").alias("home"))
+    blocks = homes.groupBy("home").agg((F.count("*") / BLOCK + 1).cast("long").alias("blocks"))
+    tiles = keep(pairs.join(homes, "b").join(blocks, "home").selectExpr(
+        "a", "b", "home", "pmod(xxhash64(a), blocks) AS of_a", "pmod(xxhash64(b), blocks) AS of_b"))
+    tile = ["home", "of_a", "of_b"]
+    needed = tiles.select(*tile, F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(
+        texts.select("doc_id", "text"), "doc_id").toDF("doc_id", *tile, "text")
+
+    def compare(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+        sets = dict(zip(texts["doc_id"].to_pylist(), _shingle_sets(texts["text"].to_pylist())))
+        alike = []
+        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+            shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+            alike.append(shared >= least * (len(sets[a]) + len(sets[b]) - shared))
+        return pairs.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+    return tiles.groupBy(*tile).cogroup(needed.groupBy(*tile)).applyInArrow(compare, "a long, b long")
+
+
 def merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     """Classes (node, class) after `links` (a, b) between their nodes joined some of them.
 
@@ -319,7 +357,7 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILAR_FROM) -> DataFrame
     texts = keep(own.where("text IS NOT NULL").join(texts, "doc_id", "left_semi")
                  .dropDuplicates(["doc_id"]))
 
-    def verified(some: DataFrame, texts: DataFrame) -> DataFrame:
+    def verified(some: DataFrame) -> DataFrame:
         both = some.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(
             texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
         return both.mapInArrow(lambda batches: _similar(batches, least), "a long, b long")
@@ -328,12 +366,12 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILAR_FROM) -> DataFrame
     # that large groups gather around few documents; then only pairs that still join two classes.
     surely = f"least(agreement, {int(REGISTERS * 0.9)})"
     likely = pairs.groupBy("b").agg(F.expr(f"max_by(a, struct({surely}, -a))").alias("a"))
-    links = keep(verified(likely, texts))
+    links = keep(verified(likely))
     classes = merged(first_classes(links), links)
     side = [classes.toDF(c, f"of_{c}") for c in ("a", "b")]
     rest = pairs.join(side[0], "a", "left").join(side[1], "b", "left").where(
         "coalesce(of_a, a) != coalesce(of_b, b)")
-    classes = merged(classes, verified(rest, texts))
+    classes = merged(classes, verified(rest))
     # Large groups of copies are one class by now, so that they make no more pairs.
     members = keep(crowded(near, bridges, classes))
     if not members.isEmpty():
@@ -341,7 +379,7 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILAR_FROM) -> DataFrame
                        .dropDuplicates(["doc_id"]))
         hidden = agreeing(rare_shingle_pairs(members, least), kinds).join(
             pairs, ["a", "b"], "left_anti")
-        classes = merged(classes, verified(hidden, members.select("doc_id", "text")))
+        classes = merged(classes, similar_in_blocks(hidden, members, least))
     kinds = kinds.select(*words, F.col("doc_id").alias("node")).join(classes, "node", "left").select(
         *words, F.coalesce("class", "node").alias("class"))
     found = keep(known.select("doc_id", *words).join(kinds, words).groupBy("doc_id").agg(
