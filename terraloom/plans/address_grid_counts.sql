@@ -10,7 +10,8 @@ WITH ranked AS (
   SELECT address_detail_pid, arg_min(longitude, address_default_geocode_pid) AS lon,
          arg_min(latitude, address_default_geocode_pid) AS lat,
          min(address_default_geocode_pid) AS pid
-  FROM address_default_geocode WHERE date_retired IS NULL GROUP BY 1
+  FROM address_default_geocode
+  WHERE date_retired IS NULL AND longitude IS NOT NULL AND latitude IS NOT NULL GROUP BY 1
 ), first_pt AS (
   SELECT g.address_detail_pid, g.longitude AS lon, g.latitude AS lat
   FROM address_default_geocode g JOIN pt ON g.address_default_geocode_pid = pt.pid

@@ -15,7 +15,6 @@ from terraloom.sources.sinks import scratch_folder
 from terraloom.sources.tables import Release
 
 # Reliability of localities that cover a whole district; their addresses take it over.
-DISTRICT_RELIABILITY = 6
 LOCALITY_COLUMNS = ["locality_name", "state", "locality_postcode"]
 
 
@@ -83,10 +82,10 @@ def finish(rel: Release, folder: str) -> dict[str, DataFrame]:
     final = localities.select("locality_pid", "locality_name", "state",
                               F.col("postcode").alias("locality_postcode"),
                               F.col("reliability").alias("locality_reliability"))
-    district = ((F.col("geocode_type") == "LOCALITY")
-                & (F.col("locality_reliability") == DISTRICT_RELIABILITY))
+    # An address that is only known by its locality is as reliable as the one it now lies in.
+    by_locality = F.col("geocode_type") == "LOCALITY"
     addresses = (placed.drop(*LOCALITY_COLUMNS).join(final, "locality_pid", "left")
-                 .withColumn("reliability", F.when(district, F.col("locality_reliability"))
+                 .withColumn("reliability", F.when(by_locality, F.col("locality_reliability"))
                              .otherwise(F.col("reliability")))
                  .select(*staged.columns))
     # principals and aliases lie in folders of their own; the table reads as both together
