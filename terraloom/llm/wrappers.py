@@ -22,12 +22,26 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font",
           "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub",
           "sup", "time", "tt", "u", "var", "wbr", "img"}
-# Elements, and names of classes and ids, that never hold an article's own text.
+# Start tags that end an open paragraph, and elements that end one of their own kind before them as
+# long as it lies in the same list or table.
+ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset",
+                  "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main",
+                  "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
+ENDS_OWN_KIND = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
+                 "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
+                 "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
+                 "th": ({"td", "th"}, {"tr", "table"})}
+
+# Elements, and words in names of classes and ids, that never hold an article's own text.
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog"}
-ASIDE_NAMES = re.compile(
-    r"(?:^|\s)(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|header|menu|"
-    r"modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sidebar|social|"
-    r"sponsor\w*|subscribe)(?:$|\s)", re.I)
+ASIDE_WORD = re.compile(
+    r"(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|header|menu|modal|nav|navbar|"
+    r"navigation|newsletter|notice|popup|promo|related|share|sidebar|social|sponsor\w*|subscribe)")
+# Words that only say what shape an element has, and words after which a name tells something else:
+# whether the page has such an element, or which topic it is about.
+SHAPES = {"area", "bar", "block", "body", "box", "container", "content", "inner", "item", "items", "links",
+          "list", "outer", "panel", "row", "section", "text", "widget", "wrap", "wrapper"}
+ABOUT = {"category", "format", "has", "hide", "no", "not", "show", "tag", "topic", "type", "with", "without"}
 
 Token = tuple[str, str]  # ("<", label), (">", name) or ("#", text)
 
@@ -55,7 +69,47 @@ def tokens(page: str) -> list[Token]:
             out.append(("<", f"{name} {names}".strip()))
     if at < len(page):
         out.append(("#", html.unescape(page[at:])))
-    return out
+    return _closed(out)
+
+
+def _closed(stream: list[Token]) -> list[Token]:
+    """The same tokens with the end tags that browsers add, and without those that end nothing."""
+    out, open_ones = [], []
+
+    def close(names: set[str], within: set[str]) -> None:
+        for depth in range(len(open_ones) - 1, -1, -1):
+            if open_ones[depth] in within:
+                return
+            if open_ones[depth] in names:
+                out.extend((">", name) for name in reversed(open_ones[depth:]))
+                del open_ones[depth:]
+                return
+
+    for kind, value in stream:
+        if kind == "#":
+            out.append((kind, value))
+            continue
+        name = value.split(" ", 1)[0]
+        if kind == ">":
+            # the end of a bold or linked text ends no block inside it
+            close({name}, set(open_ones) - INLINE if name in INLINE else set())
+            continue
+        if name in ENDS_PARAGRAPH:
+            close({"p"}, {"button", "td", "th", "table"})
+        if name in ENDS_OWN_KIND:
+            close(*ENDS_OWN_KIND[name])
+        out.append((kind, value))
+        if name not in VOID:
+            open_ones.append(name)
+    return out + [(">", name) for name in reversed(open_ones)]
+
+
+def _names_aside(name: str) -> bool:
+    """Whether a class or id such as `site-footer` or `comment_list` names an aside by its last word."""
+    words = [w for w in re.split(r"[-_\d]+", name.lower()) if w]
+    while len(words) > 1 and words[-1] in SHAPES:
+        words.pop()
+    return bool(words) and not ABOUT & set(words) and bool(ASIDE_WORD.fullmatch(words[-1]))
 
 
 def is_aside(label: str) -> bool:
@@ -65,7 +119,7 @@ def is_aside(label: str) -> bool:
     """
     name, _, names = label.partition(" ")
     return name in ASIDE or bool(
-        names and name not in ("html", "body") and ASIDE_NAMES.search(names))
+        names and name not in ("html", "body") and any(map(_names_aside, names.split())))
 
 
 @dataclass
@@ -91,8 +145,6 @@ def parse(page: list[Token]) -> Part:
         elif name in INLINE or name in VOID:
             continue
         elif kind == "<":
-            if name in ("p", "li") and stack[-1].label.split(" ", 1)[0] == name:
-                stack.pop()
             part = Part(value)
             stack[-1].parts.append(part)
             stack.append(part)

@@ -269,3 +269,16 @@ def test_page_text_whatever_the_names_of_the_main_element(names):
     plain = f"<html class='{names}'><body class='{names}'><p>Text</p><div class='big ad'>Buy</div>"
     for html in (article, plain):
         assert wrappers.extract(html, wrappers.main_part(wrappers.infer([html]))) == "Text"
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<article><p class=ad>Buy<p>Real text one<p>Two</article>", "Real text one Two"),
+    ("<article><b><p>One</b> and</p> more</article>Menu", "One and more"),
+    ("<article><p>One</p><div class='site-footer'>x</div><ul class='comment-list'><li>y<li>z</ul>"
+     "<div id=cookie-notice>x</div>Two</article>", "One Two"),
+    ("<article class='post no-sidebar'><ul><li class=promo>x<li>One<ul><li>in</ul><li>Two</ul></article>",
+     "One in Two"),
+    ("<article><table><tr><td>One<td class=ads>x<tr><td>Two</table></article>", "One Two"),
+])
+def test_page_text_of_made_up_markup_without_end_tags(html, text):
+    assert wrappers.extract(html, "article") == text
