@@ -14,7 +14,6 @@ from terraloom.plans import flatten, layers, placement, places, tagging
 from terraloom.sources.sinks import scratch_folder
 from terraloom.sources.tables import Release
 
-# Reliability of localities that cover a whole district; their addresses take it over.
 LOCALITY_COLUMNS = ["locality_name", "state", "locality_postcode"]
 
 
