@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from terraloom.llm.components import connected_components
+from terraloom.llm.components import FEW, connected_components
 from terraloom.llm.storage import keep
 from terraloom.llm.textarrays import (code_points, map_texts, mix, slices, span_hashes,
                                       window_hashes, word_spans)
@@ -306,6 +306,16 @@ def similar_in_blocks(pairs: DataFrame, texts: DataFrame, least: float) -> DataF
     return tiles.groupBy(*tile).cogroup(needed.groupBy(*tile)).applyInArrow(compare, "a long, b long")
 
 
+def texts_of(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """`rows` (doc_id and more) with a text of `docs` each.
+
+    A bounded number of rows goes to all tasks, so that the other documents' texts are not shuffled.
+    """
+    rows = keep(rows)
+    rows = F.broadcast(rows) if rows.count() <= FEW else rows
+    return keep(docs.where("text IS NOT NULL").join(rows, "doc_id").dropDuplicates(["doc_id"]))
+
+
 def merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     """Classes (node, class) after `links` (a, b) between their nodes joined some of them.
 
@@ -353,9 +363,7 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILAR_FROM) -> DataFrame
                                            F.first("signature").alias("signature")))
     near, bridges = band_pairs(kinds)
     pairs = keep(agreeing(near.union(bridges), kinds))
-    texts = pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id")
-    texts = keep(own.where("text IS NOT NULL").join(texts, "doc_id", "left_semi")
-                 .dropDuplicates(["doc_id"]))
+    texts = texts_of(pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id"), own)
 
     def verified(some: DataFrame) -> DataFrame:
         both = some.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(
@@ -373,10 +381,8 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILAR_FROM) -> DataFrame
         "coalesce(of_a, a) != coalesce(of_b, b)")
     classes = merged(classes, verified(rest))
     # Large groups of copies are one class by now, so that they make no more pairs.
-    members = keep(crowded(near, bridges, classes))
+    members = texts_of(crowded(near, bridges, classes), own)
     if not members.isEmpty():
-        members = keep(own.where("text IS NOT NULL").join(members, "doc_id")
-                       .dropDuplicates(["doc_id"]))
         hidden = agreeing(rare_shingle_pairs(members, least), kinds).join(
             pairs, ["a", "b"], "left_anti")
         classes = merged(classes, similar_in_blocks(hidden, members, least))

@@ -26,9 +26,11 @@ def empty(spark):
     return spark.createDataFrame([], "doc_id long, text string")
 
 
-def test_components_of_chains_stars_and_loops(spark):
+@pytest.mark.parametrize("few", [0, components.FEW])
+def test_components_of_chains_stars_and_loops(spark, few):
     links = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 130)] + [(7, 7)]
-    found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
+    found = components.connected_components(
+        spark.createDataFrame(links, "a long, b long"), few)
     assert dict(map(tuple, found.collect())) == {
         **{k: 1 for k in range(1, 41)}, **{k: 100 for k in range(100, 130)}}
 
