@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from terraloom.llm.storage import keep
+from terraloom.llm.storage import written
 
 
 # Links that one task solves alone, in some 100 MB; larger graphs are solved by rounds of joins.
@@ -41,9 +41,9 @@ def connected_components(links: DataFrame, few: int = FEW) -> DataFrame:
     when the links no longer change, so any graph is solved whole. Up to `few` links are not worth the
     rounds and go to one task, with the same result.
     """
-    links = keep(_ordered(links))
+    links = written(_ordered(links))
     if links.count() <= few:
-        return keep(links.coalesce(1).mapInArrow(_solved, "node long, component long"))
+        return written(links.coalesce(1).mapInArrow(_solved, "node long, component long"))
     before = None
     while True:
         both = links.union(links.select("b", "a"))
@@ -51,7 +51,7 @@ def connected_components(links: DataFrame, few: int = FEW) -> DataFrame:
         links = both.join(least, "a").where("b > a").select(
             F.col("b").alias("a"), F.col("least").alias("b"))
         least = links.groupBy("a").agg(F.min("b").alias("least"))
-        links = keep(_ordered(links.join(least, "a").select("b", "least").union(least)))
+        links = written(_ordered(links.join(least, "a").select("b", "least").union(least)))
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from terraloom.llm.components import FEW, connected_components
-from terraloom.llm.storage import keep
+from terraloom.llm.storage import written
 from terraloom.llm.textarrays import (code_points, map_texts, mix, slices, span_hashes,
                                       window_hashes, word_spans)
 
@@ -200,7 +200,7 @@ def band_pairs(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs of neighbours and of run starts with their runs, and the pairs between partitions."""
     rows = sketches.select("doc_id", "signature").mapInArrow(
         _bands, "band long, following long, doc_id long").orderBy("band", "following", "doc_id")
-    found = keep(rows.mapInArrow(_neighbours, "part int, edge int, a long, b long"))
+    found = written(rows.mapInArrow(_neighbours, "part int, edge int, a long, b long"))
     # A band can go on in the next partition: join the start of its run there to the one here.
     # There are two such rows for each partition, whatever the size of the input.
     bridges = found.where("edge > 0").selectExpr(
@@ -259,7 +259,7 @@ def rare_shingle_pairs(texts: DataFrame, least: float) -> DataFrame:
     ).where("largest >= smallest").selectExpr(
         "doc_id", "shingle", f"{step.format('size')} AS own",
         f"explode(sequence({step.format('smallest')}, {step.format('largest')})) AS other")
-    placed = keep(placed.join(texts.select("doc_id", "class"), "doc_id"))
+    placed = written(placed.join(texts.select("doc_id", "class"), "doc_id"))
     # Classes are paired before their members, so that a large class makes no pairs with itself.
     kinds = placed.select("shingle", "own", "other", "class").distinct()
     pairs = kinds.withColumnRenamed("class", "of_a").join(
@@ -289,7 +289,7 @@ def similar_in_blocks(pairs: DataFrame, texts: DataFrame, least: float) -> DataF
     """
     homes = pairs.groupBy("b").agg(F.min("a").alias("home"))
     blocks = homes.groupBy("home").agg((F.count("*") / BLOCK + 1).cast("long").alias("blocks"))
-    tiles = keep(pairs.join(homes, "b").join(blocks, "home").selectExpr(
+    tiles = written(pairs.join(homes, "b").join(blocks, "home").selectExpr(
         "a", "b", "home", "pmod(xxhash64(a), blocks) AS of_a", "pmod(xxhash64(b), blocks) AS of_b"))
     tile = ["home", "of_a", "of_b"]
     needed = tiles.select(*tile, F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(
@@ -311,9 +311,9 @@ def texts_of(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
     A bounded number of rows goes to all tasks, so that the other documents' texts are not shuffled.
     """
-    rows = keep(rows)
+    rows = written(rows)
     rows = F.broadcast(rows) if rows.count() <= FEW else rows
-    return keep(docs.where("text IS NOT NULL").join(rows, "doc_id").dropDuplicates(["doc_id"]))
+    return written(docs.where("text IS NOT NULL").join(rows, "doc_id").dropDuplicates(["doc_id"]))
 
 
 def merged(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -323,7 +323,7 @@ def merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     classes go into the search for components, which mostly are few.
     """
     side = [classes.toDF(c, f"of_{c}") for c in ("a", "b")]
-    apart = keep(links.join(side[0], "a", "left").join(side[1], "b", "left").selectExpr(
+    apart = written(links.join(side[0], "a", "left").join(side[1], "b", "left").selectExpr(
         "coalesce(of_a, a) AS a", "coalesce(of_b, b) AS b").where("a != b").distinct())
     if apart.isEmpty():
         return classes
@@ -331,7 +331,7 @@ def merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     old = classes.join(groups.toDF("class", "larger"), "class", "left").selectExpr(
         "node", "coalesce(larger, class) AS class")
     new = groups.toDF("node", "class").join(classes, "node", "left_anti")
-    return keep(old.union(new))
+    return written(old.union(new))
 
 
 def first_classes(links: DataFrame) -> DataFrame:
@@ -342,7 +342,7 @@ def first_classes(links: DataFrame) -> DataFrame:
     """
     tree = links.select(F.col("b").alias("node"), F.col("a").alias("class"))
     for _ in range(2):
-        tree = keep(tree.join(tree.toDF("class", "higher"), "class", "left").selectExpr(
+        tree = written(tree.join(tree.toDF("class", "higher"), "class", "left").selectExpr(
             "node", "coalesce(higher, class) AS class"))
     return tree
 
@@ -355,14 +355,14 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILAR_FROM) -> DataFrame
     without one have no class. Other columns are ignored.
     """
     own = docs.select("doc_id", "text")
-    sketches = keep(map_texts(own, _sketch, "doc_id long, words_1 long, words_2 long, "
+    sketches = written(map_texts(own, _sketch, "doc_id long, words_1 long, words_2 long, "
                                             "signature array<int>"))
     words = ["words_1", "words_2"]
     known = sketches.where("doc_id IS NOT NULL AND (words_1 != 0 OR words_2 != 0)")
-    kinds = keep(known.groupBy(*words).agg(F.min("doc_id").alias("doc_id"),
+    kinds = written(known.groupBy(*words).agg(F.min("doc_id").alias("doc_id"),
                                            F.first("signature").alias("signature")))
     near, bridges = band_pairs(kinds)
-    pairs = keep(agreeing(near.union(bridges), kinds))
+    pairs = written(agreeing(near.union(bridges), kinds))
     texts = texts_of(pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id"), own)
 
     def verified(some: DataFrame) -> DataFrame:
@@ -374,7 +374,7 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILAR_FROM) -> DataFrame
     # that large groups gather around few documents; then only pairs that still join two classes.
     surely = f"least(agreement, {int(REGISTERS * 0.9)})"
     likely = pairs.groupBy("b").agg(F.expr(f"max_by(a, struct({surely}, -a))").alias("a"))
-    links = keep(verified(likely))
+    links = written(verified(likely))
     classes = merged(first_classes(links), links)
     side = [classes.toDF(c, f"of_{c}") for c in ("a", "b")]
     rest = pairs.join(side[0], "a", "left").join(side[1], "b", "left").where(
@@ -388,7 +388,7 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILAR_FROM) -> DataFrame
         classes = merged(classes, similar_in_blocks(hidden, members, least))
     kinds = kinds.select(*words, F.col("doc_id").alias("node")).join(classes, "node", "left").select(
         *words, F.coalesce("class", "node").alias("class"))
-    found = keep(known.select("doc_id", *words).join(kinds, words).groupBy("doc_id").agg(
+    found = written(known.select("doc_id", *words).join(kinds, words).groupBy("doc_id").agg(
         F.min("class").alias("class"), F.max("class").alias("other")))
     # Rows with one doc_id and different texts join the classes of those texts.
     clashes = found.where("class != other").select("class", "other")

@@ -27,3 +27,14 @@ def keep(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return df.checkpoint()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """The same rows, computed now, written as Parquet to the shared folder and read back.
+
+    Small tables then take few tasks however many partitions made them, and Spark knows their size,
+    which suits steps that go on with ever fewer rows.
+    """
+    path = shared_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
