@@ -11,8 +11,9 @@ Copies with the same words are folded into one document first. Signatures are cu
 documents are sorted by band, so that near duplicates become neighbours: each is paired with
 its neighbour and with the first of its run, which keeps the number of pairs in proportion to the
 documents, however large a group of copies is. Where four or more documents share a band and are
-not of one class yet, their rarest shingles find every pair that can be similar enough. The Jaccard
-similarity of the shingle sets themselves decides on each pair, and connected documents form a class.
+not of one class yet, their rarest shingles tell which classes can have similar members, and those are
+compared whole. The Jaccard similarity of the shingle sets themselves decides, and connected documents
+form a class.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ REGISTERS, ROWS = 80, 4
 # Registers that must agree before a pair's texts are compared: four and a half standard
 # deviations below what pairs at SIMILAR_FROM show.
 LEAST_AGREEMENT = int(REGISTERS * 0.6)
-# Texts of one side that a task compares with each other at a time, where each has many candidates.
-BLOCK = 64
+# Texts of either side that a task compares at a time between classes, and shingles of them at a time.
+BLOCK, COLUMNS = 64, 65_536
 # Documents are compared by rare shingles within steps of size, each this much larger than the last.
 SIZE_STEP = 1.02
 
@@ -237,8 +238,8 @@ def crowded(near: DataFrame, bridges: DataFrame, classes: DataFrame) -> DataFram
         "doc_id", F.coalesce("class", "doc_id").alias("class"))
 
 
-def rare_shingle_pairs(texts: DataFrame, least: float) -> DataFrame:
-    """All pairs of `texts` (doc_id, class, text) of two classes that can be similar enough.
+def classes_sharing_rare_shingles(texts: DataFrame, least: float) -> DataFrame:
+    """Pairs of classes (of_a, of_b) of `texts` (doc_id, class, text) with members that can be similar.
 
     With the shingles of every text in one order, rarest first, the first one that two texts share
     has all their shared shingles at or after its place in both. Texts of sizes n and m need
@@ -259,51 +260,73 @@ def rare_shingle_pairs(texts: DataFrame, least: float) -> DataFrame:
     ).where("largest >= smallest").selectExpr(
         "doc_id", "shingle", f"{step.format('size')} AS own",
         f"explode(sequence({step.format('smallest')}, {step.format('largest')})) AS other")
-    placed = written(placed.join(texts.select("doc_id", "class"), "doc_id"))
-    # Classes are paired before their members, so that a large class makes no pairs with itself.
-    kinds = placed.select("shingle", "own", "other", "class").distinct()
-    pairs = kinds.withColumnRenamed("class", "of_a").join(
-        kinds.toDF("shingle", "other", "own", "of_b"), ["shingle", "own", "other"]).where("of_a < of_b")
-    return (pairs.join(placed.toDF("a", "shingle", "own", "other", "of_a"),
-                       ["shingle", "own", "other", "of_a"])
-            .join(placed.toDF("b", "shingle", "other", "own", "of_b"),
-                  ["shingle", "own", "other", "of_b"]).select("a", "b").distinct())
-
-
-def _shingle_sets(texts: list[str]) -> list[np.ndarray]:
-    """The distinct shingles of each text."""
-    sets = []
-    for begin, end in slices(texts):
-        text, hashes, _ = shingles(texts[begin:end])
-        order = np.argsort(text, kind="stable")
-        cuts = np.searchsorted(text[order], np.arange(1, end - begin))
-        sets += [np.unique(part) for part in np.split(hashes[order], cuts)]
-    return sets
-
-
-def similar_in_blocks(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Pairs of `pairs` (a, b) with a similarity of at least `least`, where texts have many partners.
-
-    Documents with the same first partner are compared together, in blocks of bounded size: a text
-    goes to a task once for each block that it meets, not once for each partner.
+    # Classes are paired, not their members, so that a large class makes no more pairs than a small one.
+    kinds = written(placed.join(texts.select("doc_id", "class"), "doc_id").select(
+        "shingle", "own", "other", "class").distinct())
+    return kinds.withColumnRenamed("class", "of_a").join(
+        kinds.toDF("shingle", "other", "own", "of_b"), ["shingle", "own", "other"]).where(
+        "of_a < of_b").select("of_a", "of_b").distinct()
+
+
+def _shared_shingles(left: list[str], right: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles that each text of `left` shares with each of `right`, and the sizes of both sides' sets."""
+    sides = []
+    for texts in (left, right):
+        parts = []
+        for begin, end in slices(texts):
+            text, hashes, _ = shingles(texts[begin:end])
+            parts.append(pd.DataFrame({"text": text + begin, "hash": hashes}).drop_duplicates())
+        sides.append(pd.concat(parts))
+    common = np.intersect1d(sides[0]["hash"], sides[1]["hash"])
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for begin in range(0, len(common), COLUMNS):
+        some = common[begin:begin + COLUMNS]
+        tables = []
+        for side, texts in zip(sides, (left, right)):
+            inside = side[side["hash"].isin(some)]
+            table = np.zeros((len(texts), len(some)), np.float32)
+            table[inside["text"], np.searchsorted(some, inside["hash"])] = 1
+            tables.append(table)
+        shared += tables[0] @ tables[1].T
+    return shared, *(np.bincount(side["text"], minlength=len(texts))
+                     for side, texts in zip(sides, (left, right)))
+
+
+def links_of_classes(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) between the classes of `pairs` (of_a, of_b) that have members similar enough.
+
+    All members of both classes are compared. The larger class of a pair is the host of the other
+    one's members. Blocks of a host's members meet blocks of its guests in one task each, so that no
+    task holds a whole class and no row stands for a pair of texts. A guest gives one link for each
+    block of its host that holds a similar text.
     """
-    homes = pairs.groupBy("b").agg(F.min("a").alias("home"))
-    blocks = homes.groupBy("home").agg((F.count("*") / BLOCK + 1).cast("long").alias("blocks"))
-    tiles = written(pairs.join(homes, "b").join(blocks, "home").selectExpr(
-        "a", "b", "home", "pmod(xxhash64(a), blocks) AS of_a", "pmod(xxhash64(b), blocks) AS of_b"))
-    tile = ["home", "of_a", "of_b"]
-    needed = tiles.select(*tile, F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(
-        texts.select("doc_id", "text"), "doc_id").toDF("doc_id", *tile, "text")
-
-    def compare(pairs: pa.Table, texts: pa.Table) -> pa.Table:
-        sets = dict(zip(texts["doc_id"].to_pylist(), _shingle_sets(texts["text"].to_pylist())))
-        alike = []
-        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
-            shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-            alike.append(shared >= least * (len(sets[a]) + len(sets[b]) - shared))
-        return pairs.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
-    return tiles.groupBy(*tile).cogroup(needed.groupBy(*tile)).applyInArrow(compare, "a long, b long")
+    members = texts.select("doc_id", "class")
+    sizes = members.groupBy("class").count()
+    hosts = pairs.join(sizes.toDF("of_a", "n_a"), "of_a").join(sizes.toDF("of_b", "n_b"), "of_b").selectExpr(
+        "if(n_a >= n_b, of_a, of_b) AS host", "if(n_a >= n_b, of_b, of_a) AS class",
+        f"greatest(n_a, n_b) DIV {BLOCK} + 1 AS rows")
+    guests = written(hosts.join(members, "class").select("host", "rows", "doc_id"))
+    grid = guests.groupBy("host", "rows").agg(F.expr(f"count(*) DIV {BLOCK} + 1").alias("columns"))
+    tiles = grid.join(members.toDF("doc_id", "host"), "host").selectExpr(
+        "doc_id", "host", "pmod(xxhash64(doc_id), rows) AS row",
+        "explode(sequence(0L, columns - 1)) AS column", "false AS guest").union(
+        guests.join(grid, ["host", "rows"]).selectExpr(
+            "doc_id", "host", "explode(sequence(0L, rows - 1)) AS row",
+            "pmod(xxhash64(doc_id), columns) AS column", "true AS guest"))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        guest = tile["guest"].to_numpy()
+        ids, texts = tile["doc_id"].to_numpy(), tile["text"].to_pylist()
+        if guest.all() or not guest.any():
+            return pa.table({"a": ids[:0], "b": ids[:0]})
+        shared, hosted, visiting = _shared_shingles([texts[k] for k in np.flatnonzero(~guest)],
+                                                    [texts[k] for k in np.flatnonzero(guest)])
+        alike = shared >= least * (hosted[:, None] + visiting[None, :] - shared)
+        found = np.flatnonzero(alike.any(axis=0))
+        return pa.table({"a": ids[~guest][alike.argmax(axis=0)[found]], "b": ids[guest][found]})
+
+    return tiles.join(texts.select("doc_id", "text"), "doc_id").groupBy(
+        "host", "row", "column").applyInArrow(compare, "a long, b long")
 
 
 def texts_of(rows: DataFrame, docs: DataFrame) -> DataFrame:
@@ -383,9 +406,8 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILAR_FROM) -> DataFrame
     # Large groups of copies are one class by now, so that they make no more pairs.
     members = texts_of(crowded(near, bridges, classes), own)
     if not members.isEmpty():
-        hidden = agreeing(rare_shingle_pairs(members, least), kinds).join(
-            pairs, ["a", "b"], "left_anti")
-        classes = merged(classes, similar_in_blocks(hidden, members, least))
+        hidden = classes_sharing_rare_shingles(members, least)
+        classes = merged(classes, links_of_classes(hidden, members, least))
     kinds = kinds.select(*words, F.col("doc_id").alias("node")).join(classes, "node", "left").select(
         *words, F.coalesce("class", "node").alias("class"))
     found = written(known.select("doc_id", *words).join(kinds, words).groupBy("doc_id").agg(
