@@ -78,6 +78,9 @@ SCHEMAS: dict[str, str] = {
         "average_household_size double, persons int, persons_0_to_4 int, persons_5_to_9 int, "
         "persons_10_to_14 int, persons_aged_15 int"),
     "weather_files": "file_id bigint, path string, fetched_at timestamp, body string",
+    "address_requests": (
+        "request_id bigint, received_at timestamp, address string, locality string, state string, "
+        "postcode string, longitude double, latitude double"),
     "pages": "page_id bigint, url string, html string",
 }
 
