@@ -88,6 +88,27 @@ def test_near_duplicates_that_repeat_a_line_unequally_often(spark):
     assert found == {i: i - i % 2 for i in range(60)}
 
 
+def test_links_of_large_classes_match_comparing_all_members(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    monkeypatch.setattr(near_duplicates, "COLUMNS", 50)
+    base = prose(80).split()
+    rows = []
+    for k in range(30):
+        words = list(base)
+        for at in random.sample(range(80), k % 4):
+            words[at] = f"new{k}"
+        rows.append((k, 0 if k < 20 else k, " ".join(words)))
+    sets = {k: set(near_duplicates.shingles([text])[1].tolist()) for k, _, text in rows}
+    alike = {(a, b) for a in sets for b in sets
+             if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    pairs = [(0, k) for k in range(20, 30)]
+    found = near_duplicates.links_of_classes(
+        spark.createDataFrame(pairs, "of_a long, of_b long"),
+        spark.createDataFrame(rows, "doc_id long, class long, text string"), 0.8).collect()
+    assert {(r.a, r.b) for r in found} <= alike
+    assert {r.b for r in found} == {b for _, b in pairs if any((a, b) in alike for a in range(20))}
+
+
 def test_rows_with_one_id_join_the_classes_of_their_texts(spark):
     texts = [f"t{k} " * 3 + "and some more words" for k in range(4)]
     rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (3, texts[1]), (4, texts[2]), (4, texts[2])]
