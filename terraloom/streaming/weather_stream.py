@@ -10,10 +10,12 @@ stream jobs run over it:
   so a batch replayed after a stop is written once, and the checkpoint
   makes the stream resume where it ended.  The table of distinct readings
   keeps, per (wmo, observed_at), the values of the latest-fetched file.
-* latest: a stateful aggregation keeps each station's greatest reading
+* latest: a current-state table keeps each station's greatest reading
   (observed_at, then fetched_at, then file_id), so a late file with an
-  older reading never replaces a newer one.  Each batch's changed stations
-  are upserted into a small current-state table, written as a new version.
+  older reading never replaces a newer one.  Each batch is merged into the
+  table's last version and written as a new one.  The table is all the state
+  that the stream has: a batch replayed after a stop starts from the version
+  before it.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from terraloom.plans.weather import OBS_PREFIX, READING, rain_value
 ALL_READINGS = f"struct<observations: struct<data: array<struct<{READING}>>>>"
 FILE_SCHEMA = "file_id bigint, path string, fetched_at timestamp, body string"
 READING_COLUMNS = ["wmo", "observed_at", "name", "air_temp", "rain", "lat", "lon", "file_id"]
+# Files of one version of the current-state table, which has a row per station.
+VERSION_FILES = 8
 
 
 def parse_readings(files: DataFrame) -> DataFrame:
@@ -79,25 +83,28 @@ def distinct_readings(spark: SparkSession, out_dir: str) -> DataFrame:
     return best_per_reading(readings).select(*READING_COLUMNS)
 
 
+def latest_per_station(readings: DataFrame) -> DataFrame:
+    """One row per wmo: the latest observed reading, from the latest-fetched file that has it."""
+    return (readings.groupBy("wmo")
+            .agg(F.max(F.struct("observed_at", "fetched_at", "file_id", "name", "air_temp", "rain",
+                                "lat", "lon")).alias("r"))
+            .select("wmo", "r.*"))
+
+
 def start_latest_stream(files: DataFrame, out_dir: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep each station's latest reading as a current-state table, upserted per batch."""
-    readings = parse_readings(files)
-    latest = (readings.groupBy("wmo")
-              .agg(F.max(F.struct("observed_at", "fetched_at", "file_id", "name", "air_temp", "rain",
-                                  "lat", "lon")).alias("r"))
-              .select("wmo", "r.*"))
     table = os.path.join(out_dir, "latest")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        readings = parse_readings(batch)
         previous = latest_version(spark, table, before=batch_id)
-        changed = batch.select("wmo", "observed_at", "fetched_at", "file_id", "name", "air_temp", "rain", "lat", "lon")
-        merged = changed if previous is None else (
-            spark.read.parquet(previous).join(changed.select("wmo"), "wmo", "left_anti").unionByName(changed))
-        merged.write.mode("overwrite").parquet(os.path.join(table, f"v={batch_id:012d}"))
+        if previous is not None:
+            readings = readings.unionByName(spark.read.schema(readings.schema).parquet(previous))
+        (latest_per_station(readings).coalesce(VERSION_FILES)
+         .write.mode("overwrite").parquet(os.path.join(table, f"v={batch_id:012d}")))
 
-    w = (latest.writeStream.outputMode("update").foreachBatch(upsert)
-         .option("checkpointLocation", checkpoint))
+    w = files.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="1 minute")
     return w.start()
 
