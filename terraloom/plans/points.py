@@ -257,6 +257,8 @@ RASTER_WEST, RASTER_EAST = 138.0, 150.2
 RASTER_SOUTH, RASTER_NORTH = -38.0, -30.0
 CELLS_PER_DEGREE = 1200
 TILE = 128
+# Tasks that build tiles: their keys are tiny, so that all would else be built by one task.
+TILE_TASKS = 64
 RASTER_COLS = round((RASTER_EAST - RASTER_WEST) * CELLS_PER_DEGREE)
 RASTER_ROWS = round((RASTER_NORTH - RASTER_SOUTH) * CELLS_PER_DEGREE)
 
@@ -298,7 +300,7 @@ def build_tiles(tile_keys: DataFrame) -> DataFrame:
     Cell values are listed row by row from the north edge down, west to
     east; edge tiles are narrower or shorter.
     """
-    t = tile_keys.select("tile_x", "tile_y").distinct()
+    t = tile_keys.select("tile_x", "tile_y").distinct().repartition(TILE_TASKS, "tile_x", "tile_y")
     width = F.least(F.lit(TILE), F.lit(RASTER_COLS) - F.col("tile_x") * TILE)
     height = F.least(F.lit(TILE), F.lit(RASTER_ROWS) - F.col("tile_y") * TILE)
     t = t.select("tile_x", "tile_y", width.cast("int").alias("width"), height.cast("int").alias("height"))

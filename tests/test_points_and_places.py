@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from terraloom.functions import shapes
 from terraloom.plans import places, points, staging, weather
@@ -80,3 +81,14 @@ def test_neighbours_and_mean_points(spark, tmp_path):
     assert [tuple(r) for r in places.neighbour_pairs(spark, str(tmp_path)).collect()] == [("a", "b")]
     assert [tuple(r) for r in places.locality_mean_points(spark, str(tmp_path)).collect()] == [
         ("a", 1.5, 15.0, 2)]
+
+
+def test_tiles_are_built_by_many_tasks_with_the_north_row_first(spark):
+    # the last tile to the east is 48 cells wide
+    keys = spark.createDataFrame([(x, 3) for x in range(100, 115)], "tile_x int, tile_y int")
+    tiles = points.build_tiles(keys)
+    assert tiles.select(F.spark_partition_id()).distinct().count() > 5
+    last = tiles.where("tile_x = 114").first()
+    assert (last.width, last.height) == (48, 128)
+    assert last.cell_values == [200 + (3 * (114 * 128 + i) + 2 * (3 * 128 + j)) % 700
+                                for j in range(127, -1, -1) for i in range(48)]
