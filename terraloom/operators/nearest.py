@@ -1,45 +1,57 @@
 """Nearest points and counts within a distance, exact on the WGS84 ellipsoid.
 
-Points are placed in space (metres from the earth's centre) and gathered into cubes of 250 m, 2 km,
-16 km and so on. Each cube keeps the box around its own points. Straight lines in space know neither
-poles nor a date line, and they order distances as the ellipsoid does up to a small margin, so cubes can
-be ruled out by plain arithmetic. Only points that are left are measured along the ellipsoid.
-
-A search starts at the largest cubes and opens only those that can still hold the answer. A position
-far from all points therefore costs as much as one among them, and none is compared with all points.
+Points are placed in space (metres from the earth's centre), where straight lines know neither poles nor a
+date line and order distances as the ellipsoid does up to a small margin. The points are dealt into tiles of
+about equal numbers, each with the box around its own points. A position goes only to tiles that can matter
+to it: a sample of the points gives it a first distance, which no nearest point exceeds. Each tile is searched
+by halving, so that no position meets all points of a tile.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terraloom.functions.geodesy import WGS84_A, WGS84_F, vincenty_m
-
-LEAF_M = 250.0
-# Each cube holds 8 x 8 x 8 of the next smaller ones; the largest level has at most eight cubes.
-STEP_BITS = 3
-LEVELS = 6
-# Cube numbers per axis start here, so that they are positive.
-MIDDLE = 1 << 15
-# Levels this high have at most some 40,000 cubes on the whole earth, whatever the number of points.
-BOUNDED_FROM = 3
-# A point that is nearer along the ellipsoid is at most this much farther on a straight line: radii
-# of curvature differ by 1%.
-MARGIN = 1.015
+from terraloom.functions.geodesy import WGS84_A, WGS84_F, vincenty_np
+from terraloom.functions.halving import Level, halved, leaf_near, leaves_within, length, members, tree
+from terraloom.sources.sinks import scratch_folder
+
+PLACES_PER_TILE = 100_000
+# Tiles that more positions go to are searched by several tasks.
+POSITIONS_PER_TASK = 200_000
+# Points that say where tiles lie and how far a position's nearest point is at most. Every point is searched.
+SAMPLED = 100_000
+LEAF = 12
+# Pairs of a position and a leaf that are looked at together.
+PAIRS = 200_000
 SMALLEST_RADIUS = WGS84_A * (1 - WGS84_F) ** 2
-AXES = ("px", "py", "pz")
+LARGEST_RADIUS = WGS84_A / (1 - WGS84_F)
 
 
-def in_space(points: DataFrame) -> DataFrame:
-    """Add px, py and pz, the metres from the earth's centre, to rows with longitude x and latitude y."""
+def in_space(x: pd.Series, y: pd.Series) -> np.ndarray:
+    """Metres from the earth's centre along three axes of points with longitude x and latitude y."""
     squeeze = (1 - WGS84_F) ** 2
-    lon, lat = F.radians("x"), F.radians("y")
-    normal = WGS84_A / F.sqrt(1 - (1 - squeeze) * F.sin(lat) ** 2)
-    return points.withColumns({"px": normal * F.cos(lat) * F.cos(lon), "py": normal * F.cos(lat) * F.sin(lon),
-                               "pz": normal * squeeze * F.sin(lat)})
+    lon, lat = np.radians(x.to_numpy(float)), np.radians(y.to_numpy(float))
+    normal = WGS84_A / np.sqrt(1 - (1 - squeeze) * np.sin(lat) ** 2)
+    return np.stack([normal * np.cos(lat) * np.cos(lon), normal * np.cos(lat) * np.sin(lon),
+                     normal * squeeze * np.sin(lat)], -1)
+
+
+def reach(straight: np.ndarray) -> np.ndarray:
+    """How far on a straight line a point can be that is as near along the ellipsoid as one `straight` away.
+
+    Ways along the ellipsoid bend at least as much as a circle of the largest radius of curvature and at
+    most as one of the smallest. A centimetre more is for rounding.
+    """
+    way = 2 * SMALLEST_RADIUS * np.arcsin(np.minimum(straight / (2 * SMALLEST_RADIUS), 1))
+    far = 2 * LARGEST_RADIUS * np.sin(way / (2 * LARGEST_RADIUS)) + 0.01
+    return np.where(straight > 1.99 * SMALLEST_RADIUS, np.inf, far)
 
 
 def valid_positions(rows: DataFrame) -> DataFrame:
@@ -48,50 +60,160 @@ def valid_positions(rows: DataFrame) -> DataFrame:
     return rows.where(on_earth).selectExpr("longitude + 0D AS x", "latitude + 0D AS y").distinct()
 
 
-def _cube(x: Column, y: Column, z: Column) -> Column:
-    """Number of the smallest cube from its numbers along the axes, 16 bits each."""
-    return F.shiftleft(x, 32) + F.shiftleft(y, 16) + z
-
-
-def _around(cube: Column, level: int) -> Column:
-    """The cube of a higher level that holds `cube`, named by the first of its smallest cubes."""
-    axis = 0xFFFF & -(1 << STEP_BITS * level)
-    return cube.bitwiseAND(F.lit(axis << 32 | axis << 16 | axis))
-
-
 def places(points: DataFrame, pid: str) -> DataFrame:
-    """Distinct points in space with their smallest `pid`, number of rows and smallest cube."""
-    distinct = points.groupBy("x", "y").agg(F.min(pid).alias("pid"), F.count("*").alias("n"))
-    leaf = [(F.floor(F.col(a) / LEAF_M) + MIDDLE).cast("long") for a in AXES]
-    return in_space(distinct).withColumn("cube", _cube(*leaf))
-
-
-def cubes(found: DataFrame) -> list[DataFrame]:
-    """Cubes (cube, parent, n, low and high ends) of all levels, the smallest first."""
-    ends = {f"{end}_{a}": a for a in AXES for end in ("low", "high")}
-    rows = found.select("cube", "n", *(F.col(a).alias(e) for e, a in ends.items()))
-    levels = []
-    for level in range(LEVELS):
-        rows = rows.groupBy("cube").agg(F.sum("n").alias("n"), *(
-            (F.min if e.startswith("low") else F.max)(e).alias(e) for e in ends))
-        levels.append(rows.withColumn("parent", _around(F.col("cube"), level + 1)))
-        rows = levels[-1].drop("cube").withColumnRenamed("parent", "cube")
-    return levels
-
-
-def _length(parts: list[Column]) -> Column:
-    x, y, z = (F.pow(p, F.lit(2.0)) for p in parts)
-    return F.sqrt(x + y + z)
-
-
-def _nearest_end() -> Column:
-    """Straight distance from a position to the box of a cube; 0 inside."""
-    return _length([F.greatest(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}"), F.lit(0.0))
-                    for a in AXES])
-
-
-def _farthest_end() -> Column:
-    return _length([F.greatest(F.col(a) - F.col(f"low_{a}"), F.col(f"high_{a}") - F.col(a)) for a in AXES])
+    """Distinct points (x, y) with their smallest `pid` and number of rows."""
+    return points.groupBy("x", "y").agg(F.min(pid).alias("pid"), F.count("*").alias("n"))
+
+
+class Search(NamedTuple):
+    """Places of one tile or of the sample, in the order of their tree."""
+    rows: pd.DataFrame
+    at: np.ndarray
+    ends: np.ndarray
+    levels: list[Level]
+
+    @classmethod
+    def of(cls, rows: pd.DataFrame) -> Search:
+        at = in_space(rows.x, rows.y)
+        order, ends, levels = halved(at, rows.n.to_numpy(), LEAF)
+        return cls(rows.iloc[order].reset_index(drop=True), at[order], ends, levels)
+
+    def first_distance(self, p: np.ndarray) -> np.ndarray:
+        """Straight distance from each position to one of the places near to it."""
+        row, place = members(np.arange(len(p)), leaf_near(self.levels, p), self.ends)
+        best = np.full(len(p), np.inf)
+        np.minimum.at(best, row, length(p[row] - self.at[place]))
+        return best
+
+    def way(self, asked: pd.DataFrame, row: np.ndarray, place: np.ndarray) -> np.ndarray:
+        return vincenty_np(asked.x.to_numpy()[row], asked.y.to_numpy()[row],
+                           self.rows.x.to_numpy()[place], self.rows.y.to_numpy()[place])
+
+
+def _in_parts(search: Callable, asked: pd.DataFrame, p: np.ndarray, limit: np.ndarray, levels: list[Level],
+              inside: float = -1.0) -> Iterator[pd.DataFrame]:
+    """Search for some positions at a time, so that few pairs are held at once."""
+    for s in range(0, len(p), 2000):
+        todo = [(s, min(s + 2000, len(p)))]
+        while todo:
+            a, b = todo.pop()
+            row, leaf, whole = leaves_within(levels, p[a:b], limit[a:b], inside)
+            if len(row) > PAIRS and b - a > 1:
+                todo += [(a, (a + b) // 2), ((a + b) // 2, b)]
+            else:
+                yield search(asked.iloc[a:b], p[a:b], row, leaf, whole)
+
+
+def _nearest_in(found: Search, asked: pd.DataFrame) -> pd.DataFrame:
+    """The nearest place of a tile to each position (x, y)."""
+    def search(asked, p, row, leaf, _):
+        row, place = members(row, leaf, found.ends)
+        straight = length(p[row] - found.at[place])
+        best = np.full(len(p), np.inf)
+        np.minimum.at(best, row, straight)
+        near = straight <= reach(best)[row]
+        row, place = row[near], place[near]
+        rows = pd.DataFrame({"row": row, "distance_m": found.way(asked, row, place),
+                             "pid": found.rows.pid.to_numpy()[place]})
+        rows = rows.sort_values(["row", "distance_m", "pid"]).drop_duplicates("row")
+        at = asked.iloc[rows.row.to_numpy()]
+        return pd.DataFrame({"x": at.x.to_numpy(), "y": at.y.to_numpy(), "pid": rows.pid.to_numpy(),
+                             "distance_m": rows.distance_m.to_numpy()})
+
+    p = in_space(asked.x, asked.y)
+    return pd.concat(_in_parts(search, asked, p, reach(found.first_distance(p)), found.levels))
+
+
+def _inside(radius_m: float) -> float:
+    """Places at most this far on a straight line are within the radius, whatever the direction."""
+    return 2 * SMALLEST_RADIUS * math.sin(radius_m / (2 * SMALLEST_RADIUS)) - 0.001
+
+
+def _counts_in(found: Search, asked: pd.DataFrame, radius_m: float) -> pd.DataFrame:
+    """Add the rows of a tile's places within a distance of each position (x, y, n) to its n."""
+    weights, inside = found.rows.n.to_numpy(), _inside(radius_m)
+
+    def search(asked, p, row, leaf, whole):
+        row, place = members(row, leaf, found.ends)
+        straight = length(p[row] - found.at[place])
+        counted = straight <= inside
+        # only places within the curvature's effect of the edge are measured along the ellipsoid
+        doubtful = np.flatnonzero(~counted & (straight <= radius_m + 0.001))
+        counted[doubtful] = found.way(asked, row[doubtful], place[doubtful]) <= radius_m
+        n = whole + np.bincount(row[counted], weights[place[counted]], len(p))
+        return asked[["x", "y"]].assign(n=asked.n + n.astype("int64"))
+
+    p = in_space(asked.x, asked.y)
+    return pd.concat(_in_parts(search, asked, p, np.full(len(p), radius_m + 0.001), found.levels, inside))
+
+
+def _by_tile(positions: DataFrame, found: DataFrame, answer: Callable, columns: str,
+             radius_m: float | None = None) -> DataFrame | None:
+    """`answer(search, positions)` for each tile and the positions that it can matter to; None without places."""
+    spark = found.sparkSession
+    path = scratch_folder(spark, "places")
+    found.write.parquet(path)
+    found = spark.read.schema(found.schema).parquet(path)
+    total = found.count()
+    if not total:
+        return None
+    sample = found.select("x", "y", "n").sample(min(1.0, SAMPLED / total), 7).toPandas()
+    guide = Search.of(sample)
+    depth = min(len(guide.levels) - 1, (total // PLACES_PER_TILE).bit_length())
+    areas = guide.levels[:depth + 1]
+
+    def placed(batches):
+        for rows in batches:
+            at = in_space(rows.x, rows.y)
+            yield pd.DataFrame({"tile": leaf_near(areas, at), "n": rows.n, "px": at[:, 0], "py": at[:, 1], "pz": at[:, 2]})
+
+    axes = ("px", "py", "pz")
+    boxes = found.select("x", "y", "n").mapInPandas(placed, "tile long, n long, px double, py double, pz double").groupBy(
+        "tile").agg(F.sum("n").alias("n"), *(F.min(a).alias(f"low_{a}") for a in axes),
+                    *(F.max(a).alias(f"high_{a}") for a in axes)).toPandas().set_index("tile").reindex(range(2 ** depth))
+    tiles = tree(Level(boxes[[f"low_{a}" for a in axes]].fillna(np.inf).to_numpy(),
+                       boxes[[f"high_{a}" for a in axes]].fillna(-np.inf).to_numpy(), boxes.n.fillna(0).to_numpy()))
+
+    def sent(batches):
+        """Positions by tile; rows of tiles that lie wholly within the radius count at once."""
+        for rows in batches:
+            p = in_space(rows.x, rows.y)
+            if radius_m is None:
+                row, tile, whole = leaves_within(tiles, p, reach(guide.first_distance(p)))
+            else:
+                row, tile, whole = leaves_within(tiles, p, np.full(len(p), radius_m + 0.001), _inside(radius_m))
+            out = pd.DataFrame({"tile": tile, "x": rows.x.to_numpy()[row], "y": rows.y.to_numpy()[row], "n": 0})
+            if radius_m is not None:
+                known = pd.DataFrame({"tile": -1, "x": rows.x, "y": rows.y, "n": whole.astype("int64")})
+                out = pd.concat([out, known[whole > 0]])
+            yield out
+
+    schema = "tile long, x double, y double, n long"
+    some = positions.sample(0.01, 7).mapInPandas(sent, schema).where("tile >= 0").groupBy("tile").count().toPandas()
+    parts = np.ones(2 ** depth, int)
+    parts[some.tile] += some["count"].to_numpy() * 100 // POSITIONS_PER_TASK
+    first = np.cumsum(parts) - parts
+
+    def dealt(batches):
+        for rows in batches:
+            tile = leaf_near(areas, in_space(rows.x, rows.y))
+            row, part = members(np.arange(len(rows)), tile, np.append(first, parts.sum()))
+            yield rows.iloc[row].assign(part=part)
+
+    def spread(batches):
+        for rows in sent(batches):
+            tile = rows.tile.to_numpy()
+            yield rows.assign(tile=np.where(tile < 0, -1, first[tile] + np.arange(len(rows)) % parts[tile]))
+
+    def both(places_of, asked):
+        if not len(asked) or not len(places_of):
+            return pd.DataFrame({c.split()[0]: [] for c in columns.split(", ")})
+        return answer(Search.of(places_of), asked)
+
+    asked = positions.mapInPandas(spread, schema)
+    answers = found.mapInPandas(dealt, "x double, y double, pid string, n long, part long").groupBy("part").cogroup(
+        asked.where("tile >= 0").groupBy("tile")).applyInPandas(both, columns)
+    return answers if radius_m is None else answers.union(asked.where("tile < 0").select("x", "y", "n"))
 
 
 def nearest_places(positions: DataFrame, found: DataFrame) -> DataFrame:
@@ -100,30 +222,10 @@ def nearest_places(positions: DataFrame, found: DataFrame) -> DataFrame:
     Equal distances go to the smallest pid. Without places there are no rows. Within half a degree of
     the point opposite to a place, where shortest ways run in all directions, distance_m is approximate.
     """
-    levels = cubes(found)
-    own = Window.partitionBy("x", "y")
-    open_cubes = in_space(positions)
-    for level in range(LEVELS - 1, -1, -1):
-        inner = levels[level]
-        inner = F.broadcast(inner) if level >= BOUNDED_FROM else inner
-        if level == LEVELS - 1:
-            # at most eight cubes, held by each row itself
-            top = inner.drop("parent", "n").agg(F.collect_list(F.struct("*")).alias("top"))
-            rows = open_cubes.join(F.broadcast(top.withColumn("whole", F.lit(0))),
-                                   F.expr("whole = CAST(x * 0 AS int)")).select(
-                "x", "y", *AXES, F.inline("top"))
-        else:
-            rows = open_cubes.join(inner.drop("n"), "parent")
-        rows = rows.withColumns({"least": _nearest_end(), "most": _farthest_end()})
-        open_cubes = rows.withColumn("bound", F.min("most").over(own) * MARGIN).where(
-            "least <= bound").select("x", "y", *AXES, F.col("cube").alias("parent"))
-    to = found.select(F.col("cube").alias("parent"), "pid", F.col("x").alias("to_x"), F.col("y").alias("to_y"),
-                      *(F.col(a).alias(f"to_{a}") for a in AXES))
-    rows = open_cubes.join(to, "parent").withColumn(
-        "straight", _length([F.col(a) - F.col(f"to_{a}") for a in AXES]))
-    # a centimetre more, for the rounding of straight distances
-    rows = rows.withColumn("bound", F.min("straight").over(own) * MARGIN + 0.01).where("straight <= bound")
-    rows = rows.withColumn("distance_m", vincenty_m(F.col("x"), F.col("y"), F.col("to_x"), F.col("to_y")))
+    columns = "x double, y double, pid string, distance_m double"
+    rows = _by_tile(positions, found, _nearest_in, columns)
+    if rows is None:
+        return positions.sparkSession.createDataFrame([], columns)
     return rows.groupBy("x", "y").agg(F.min(F.struct("distance_m", "pid")).alias("best")).select(
         "x", "y", "best.pid", "best.distance_m")
 
@@ -131,31 +233,11 @@ def nearest_places(positions: DataFrame, found: DataFrame) -> DataFrame:
 def counts_within(positions: DataFrame, found: DataFrame, radius_m: float) -> DataFrame:
     """For each of the distinct `positions` (x, y) the rows of `found` places within a distance: x, y, n.
 
-    Positions without any have no row. Cubes that lie wholly inside count at once; only places in cubes
-    across the edge are looked at, and only those within the curvature's effect of it are measured along
-    the ellipsoid. `radius_m` is at most 1,000 km.
+    Positions without any may have no row. Tiles and parts of tiles that lie wholly inside count at once.
+    `radius_m` is at most 1,000 km.
     """
-    # A straight line is never longer than the way along the ellipsoid, and shorter by no more than this.
-    inside = 2 * SMALLEST_RADIUS * math.sin(radius_m / (2 * SMALLEST_RADIUS)) - 0.001
-    # cubes at least as wide as the radius: all that matters lies in a position's own and those beside it
-    wide = next(k for k in range(1, LEVELS) if LEAF_M * 2 ** (STEP_BITS * k) >= radius_m)
-    leaves = cubes(found)[0].withColumn("parent", _around(F.col("cube"), wide))
-    side = LEAF_M * 2 ** (STEP_BITS * wide)
-    around = in_space(positions)
-    for a in AXES:
-        first, last = (F.floor((F.col(a) + d) / side).cast("long") for d in (-radius_m, radius_m))
-        around = around.withColumn(f"at_{a}", F.explode(F.sequence(first, last)))
-    around = around.withColumn("parent", _cube(
-        *(F.shiftleft(f"at_{a}", STEP_BITS * wide) + MIDDLE for a in AXES)))
-    rows = around.select("x", "y", *AXES, "parent").join(leaves, "parent").where(_nearest_end() <= radius_m)
-    rows = rows.withColumn("whole", _farthest_end() <= inside)
-    edge = rows.where("NOT whole").select("x", "y", *AXES, "cube").join(
-        found.select("cube", "n", F.col("x").alias("to_x"), F.col("y").alias("to_y"),
-                     *(F.col(a).alias(f"to_{a}") for a in AXES)), "cube").withColumn(
-        "straight", _length([F.col(a) - F.col(f"to_{a}") for a in AXES])).where(
-        F.col("straight") <= radius_m + 0.001)
-    doubtful = edge.where(F.col("straight") > inside).where(
-        vincenty_m(F.col("x"), F.col("y"), F.col("to_x"), F.col("to_y")) <= radius_m)
-    parts = [rows.where("whole"), edge.where(F.col("straight") <= inside), doubtful]
-    return parts[0].select("x", "y", "n").union(parts[1].select("x", "y", "n")).union(
-        parts[2].select("x", "y", "n")).groupBy("x", "y").agg(F.sum("n").alias("n"))
+    columns = "x double, y double, n long"
+    rows = _by_tile(positions, found, lambda search, asked: _counts_in(search, asked, radius_m), columns, radius_m)
+    if rows is None:
+        return positions.sparkSession.createDataFrame([], columns)
+    return rows.groupBy("x", "y").agg(F.sum("n").alias("n"))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from terraloom.functions.geodesy import vincenty_np
+from terraloom.operators import nearest
 from terraloom.plans import requests
 
 NAN = float("nan")
@@ -55,3 +56,9 @@ def test_without_addresses(tables):
     assert {r.address_pid for r in requests.nearest_of(request_table, none).collect()} == {None}
     counts = dict(map(tuple, requests.counts_around(request_table, none).collect()))
     assert counts == {k: 0 if k < valid else None for k, *_ in rows}
+
+
+def test_nearest_address_across_many_tiles(tables, monkeypatch):
+    monkeypatch.setattr(nearest, "PLACES_PER_TILE", 40)
+    monkeypatch.setattr(nearest, "POSITIONS_PER_TASK", 1)
+    test_nearest_address_of_all(tables)
