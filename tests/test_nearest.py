@@ -62,3 +62,10 @@ def test_nearest_address_across_many_tiles(tables, monkeypatch):
     monkeypatch.setattr(nearest, "PLACES_PER_TILE", 40)
     monkeypatch.setattr(nearest, "POSITIONS_PER_TASK", 1)
     test_nearest_address_of_all(tables)
+
+
+@pytest.mark.parametrize("radius", [5000.0, 400_000.0])
+def test_addresses_within_a_distance_across_many_tiles(tables, radius, monkeypatch):
+    monkeypatch.setattr(nearest, "PLACES_PER_TILE", 40)
+    monkeypatch.setattr(nearest, "POSITIONS_PER_TASK", 1)
+    test_addresses_within_a_distance(tables, radius)
