@@ -1,8 +1,8 @@
 """Data-quality checks of a release: keys, references, columns, counts.
 
 Each check returns a DataFrame of findings instead of stopping at the first
-problem, so one run reports everything.  All are aggregations with map-side
-combining; nothing of table size reaches the driver.
+problem, so one run reports everything.  All are aggregations; nothing of
+table size reaches the driver.
 """
 
 from __future__ import annotations
@@ -27,16 +27,25 @@ DATED_TABLES = ["address_detail", "address_default_geocode", "address_site_geoco
                 "street_locality", "locality"]
 
 
+# Rows of one task when keys are counted: keys that are all different are held at once.
+KEYS_PER_TASK = 250_000
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
 def duplicate_keys(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
-    """Key values held by more than one row, plus one row counting NULL keys."""
+    """Key values held by more than one row, plus one row counting NULL keys.
+
+    Keys hardly repeat, so combining them before the shuffle saves nothing. The number of tasks grows with the
+    table instead, which keeps each one's memory the same.
+    """
     key = (F.concat_ws("|", *[F.col(k) for k in keys]) if len(keys) > 1 else F.col(keys[0]).cast("string"))
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     counted = (df.select(F.when(any_null, F.lit(None)).otherwise(key).alias("key_value"),
                          any_null.alias("is_null"))
+               .repartition(df.count() // KEYS_PER_TASK + 1, "key_value", "is_null")
                .groupBy("key_value", "is_null").agg(F.count("*").alias("row_count")))
     return (counted.filter(F.col("is_null") | (F.col("row_count") > 1))
             .select(F.lit(table).alias("table_name"), "key_value", "row_count"))
