@@ -91,11 +91,11 @@ def tag_polygons(rel: Release) -> DataFrame:
     return u.withColumn("poly", SJ.G.wkb_to_poly("geom_wkb")).drop("geom_wkb").persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def principal_tags(rel: Release, principals: DataFrame) -> DataFrame:
-    """Every principal with one row per combination of its per-layer matches.
+def point_tags(rel: Release, addresses: DataFrame) -> DataFrame:
+    """Every address with one row per combination of its point's per-layer matches.
 
-    `principals` holds address_pid, locality_pid, locality_name, postcode,
-    state and longitude/latitude.  A match needs the point strictly inside
+    `addresses` holds address_pid, alias_principal, locality_pid, locality_name,
+    postcode, state and longitude/latitude.  A match needs the point strictly inside
     a boundary row whose state equals the address's locality state, unless
     the address is in the other territories.
     """
@@ -103,7 +103,7 @@ def principal_tags(rel: Release, principals: DataFrame) -> DataFrame:
     size = SJ.choose_cell_size(polys)
     index = SJ.build_cell_index(polys, "key", ["tag_layer", "bdy_pid", "name", "state_pid"], size)
     loc_state = rel.locality.select("locality_pid", F.col("state_pid").alias("address_state_pid"))
-    pts = (principals.join(loc_state, "locality_pid", "left")
+    pts = (addresses.join(loc_state, "locality_pid", "left")
            .withColumn("x", F.col("longitude").cast("double"))
            .withColumn("y", F.col("latitude").cast("double")))
     joined = SJ.attach_cells(pts, index, size, how="left")
@@ -119,7 +119,7 @@ def principal_tags(rel: Release, principals: DataFrame) -> DataFrame:
         out = out.withColumn(f"__{lyr}", arr)
     for lyr in TAG_LAYERS:
         out = out.withColumn(f"__{lyr}", F.explode_outer(f"__{lyr}"))
-    cols = [F.col("address_pid"), F.lit("P").alias("alias_principal"), "locality_pid", "locality_name",
+    cols = ["address_pid", "alias_principal", "locality_pid", "locality_name",
             "postcode", "state"]
     for lyr in TAG_LAYERS:
         cols += [F.col(f"__{lyr}.pid").alias(f"{lyr}_pid"), F.col(f"__{lyr}.name").alias(f"{lyr}_name")]
@@ -132,17 +132,16 @@ TAG_COLUMNS = ["address_pid", "alias_principal", "locality_pid", "locality_name"
 
 
 def tags(rel: Release, staged: DataFrame | None = None) -> DataFrame:
-    """Principal tag rows plus alias rows copied from their principal."""
+    """Tag rows of principals, and of aliases as if they were their principal."""
     staged = flatten.addresses(rel) if staged is None else staged
     princ = staged.filter(F.col("alias_principal") == "P").select(
-        "address_pid", "locality_pid", "locality_name", "postcode", "state", "longitude", "latitude")
-    p_tags = principal_tags(rel, princ)
+        "address_pid", "alias_principal", "locality_pid", "locality_name", "postcode", "state", "longitude", "latitude")
     links = flatten.alias_links(rel, staged).select("principal_pid", "alias_pid").distinct()
-    a_tags = (p_tags.join(links, p_tags.address_pid == links.principal_pid)
-              .drop("address_pid", "principal_pid")
-              .withColumnRenamed("alias_pid", "address_pid")
-              .withColumn("alias_principal", F.lit("A")))
-    return p_tags.select(*TAG_COLUMNS).unionByName(a_tags.select(*TAG_COLUMNS))
+    # Aliases join before the polygons do, so that each principal is looked up once and not again for its aliases.
+    aliases = (princ.join(links, princ.address_pid == links.principal_pid)
+               .withColumns({"address_pid": F.col("alias_pid"), "alias_principal": F.lit("A")})
+               .select(*princ.columns))
+    return point_tags(rel, princ.unionByName(aliases)).select(*TAG_COLUMNS)
 
 
 def tag_boundaries(spark: SparkSession, root: str) -> DataFrame:

@@ -188,6 +188,11 @@ def test_boundary_tags(spark, folder):
         ("NSW", "2000", "C1", "C1 NAME", 2, 2), ("NSW", "2075", "C1", "C1 NAME", 1, 2)]
 
 
+def test_points_meet_the_polygons_once_for_principals_and_aliases(spark, folder):
+    plan = tagging.tag_boundaries(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Join" in line and "cell_key" in line for line in plan.splitlines()) == 1
+
+
 def test_manual_fixes_fill_gaps_and_force_states(spark, folder):
     areas = spark.createDataFrame([("L1", "G9", "NINE"), ("L2", "G8", "EIGHT")],
                                   "locality_pid string, lga_pid string, lga_name string")
