@@ -121,7 +121,7 @@ def _nearest_in(found: Search, asked: pd.DataFrame) -> pd.DataFrame:
                              "distance_m": rows.distance_m.to_numpy()})
 
     p = in_space(asked.x, asked.y)
-    return pd.concat(_in_parts(search, asked, p, reach(found.first_distance(p)), found.levels))
+    return pd.concat(_in_parts(search, asked, p, reach(found.first_distance(p)), found.levels)).astype({"pid": object})
 
 
 def _inside(radius_m: float) -> float:
@@ -198,7 +198,7 @@ def _by_tile(positions: DataFrame, found: DataFrame, answer: Callable, columns:
         for rows in batches:
             tile = leaf_near(areas, in_space(rows.x, rows.y))
             row, part = members(np.arange(len(rows)), tile, np.append(first, parts.sum()))
-            yield rows.iloc[row].assign(part=part)
+            yield rows.iloc[row].assign(part=part).astype({"pid": object})
 
     def spread(batches):
         for rows in sent(batches):
