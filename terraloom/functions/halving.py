@@ -46,9 +46,12 @@ def length(parts: np.ndarray) -> np.ndarray:
     return np.sqrt((parts * parts).sum(-1))
 
 
-def _to_box(p: np.ndarray, level: Level, node: np.ndarray) -> np.ndarray:
-    """Straight distance from positions to a node's box; 0 inside, infinite for a node without points."""
-    return length(np.maximum(np.maximum(level.low[node] - p, p - level.high[node]), 0))
+def _to_box(p: np.ndarray, level: Level, node: np.ndarray, half: np.ndarray | float = 0.0) -> np.ndarray:
+    """Straight distance from positions to a node's box; 0 inside, infinite for a node without points.
+
+    Positions may be the middles of boxes that reach `half` to each side.
+    """
+    return length(np.maximum(np.maximum(level.low[node] - p, p - level.high[node]) - half, 0))
 
 
 def leaf_near(levels: list[Level], p: np.ndarray) -> np.ndarray:
@@ -60,22 +63,24 @@ def leaf_near(levels: list[Level], p: np.ndarray) -> np.ndarray:
     return node
 
 
-def leaves_within(levels: list[Level], p: np.ndarray, reach: np.ndarray,
-                  inside: float = -1.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def leaves_within(levels: list[Level], p: np.ndarray, reach: np.ndarray, inside: float = -1.0,
+                  half: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs (position, leaf) at most `reach` apart, and each position's rows in nodes that lie wholly `inside`.
 
-    Leaves in those nodes are not among the pairs.
+    Leaves in those nodes are not among the pairs, which are in the positions' order. With `half`, positions are
+    the middles of boxes that reach so far to each side, and `inside` holds for all points of the box.
     """
     row, node, whole = np.arange(len(p)), np.zeros(len(p), int), np.zeros(len(p))
     for k, level in enumerate(levels):
         if k:
             row, node = np.repeat(row, 2), np.repeat(2 * node, 2)
             node[1::2] += 1
-        near = _to_box(p[row], level, node) <= reach[row]
+        near = _to_box(p[row], level, node, 0.0 if half is None else half[row]) <= reach[row]
         row, node = row[near], node[near]
         if inside >= 0:
             q = p[row]
-            full = length(np.maximum(q - level.low[node], level.high[node] - q)) <= inside
+            far = np.maximum(q - level.low[node], level.high[node] - q)
+            full = length(far if half is None else far + half[row]) <= inside
             whole += np.bincount(row[full], level.n[node[full]], len(p))
             row, node = row[~full], node[~full]
     return row, node, whole

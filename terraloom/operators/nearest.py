@@ -28,7 +28,9 @@ POSITIONS_PER_TASK = 200_000
 # Points that say where tiles lie and how far a position's nearest point is at most. Every point is searched.
 SAMPLED = 100_000
 LEAF = 12
-# Pairs of a position and a leaf that are looked at together.
+# Positions that are counted for together.
+TOGETHER = 32
+# Pairs of a position and a leaf or place that are looked at together.
 PAIRS = 200_000
 SMALLEST_RADIUS = WGS84_A * (1 - WGS84_F) ** 2
 LARGEST_RADIUS = WGS84_A / (1 - WGS84_F)
@@ -90,23 +92,23 @@ class Search(NamedTuple):
                            self.rows.x.to_numpy()[place], self.rows.y.to_numpy()[place])
 
 
-def _in_parts(search: Callable, asked: pd.DataFrame, p: np.ndarray, limit: np.ndarray, levels: list[Level],
-              inside: float = -1.0) -> Iterator[pd.DataFrame]:
+def _in_parts(search: Callable, asked: pd.DataFrame, p: np.ndarray, limit: np.ndarray,
+              levels: list[Level]) -> Iterator[pd.DataFrame]:
     """Search for some positions at a time, so that few pairs are held at once."""
     for s in range(0, len(p), 2000):
         todo = [(s, min(s + 2000, len(p)))]
         while todo:
             a, b = todo.pop()
-            row, leaf, whole = leaves_within(levels, p[a:b], limit[a:b], inside)
+            row, leaf, _ = leaves_within(levels, p[a:b], limit[a:b])
             if len(row) > PAIRS and b - a > 1:
                 todo += [(a, (a + b) // 2), ((a + b) // 2, b)]
             else:
-                yield search(asked.iloc[a:b], p[a:b], row, leaf, whole)
+                yield search(asked.iloc[a:b], p[a:b], row, leaf)
 
 
 def _nearest_in(found: Search, asked: pd.DataFrame) -> pd.DataFrame:
     """The nearest place of a tile to each position (x, y)."""
-    def search(asked, p, row, leaf, _):
+    def search(asked, p, row, leaf):
         row, place = members(row, leaf, found.ends)
         straight = length(p[row] - found.at[place])
         best = np.full(len(p), np.inf)
@@ -130,21 +132,47 @@ def _inside(radius_m: float) -> float:
 
 
 def _counts_in(found: Search, asked: pd.DataFrame, radius_m: float) -> pd.DataFrame:
-    """Add the rows of a tile's places within a distance of each position (x, y, n) to its n."""
-    weights, inside = found.rows.n.to_numpy(), _inside(radius_m)
-
-    def search(asked, p, row, leaf, whole):
-        row, place = members(row, leaf, found.ends)
-        straight = length(p[row] - found.at[place])
-        counted = straight <= inside
-        # only places within the curvature's effect of the edge are measured along the ellipsoid
-        doubtful = np.flatnonzero(~counted & (straight <= radius_m + 0.001))
-        counted[doubtful] = found.way(asked, row[doubtful], place[doubtful]) <= radius_m
-        n = whole + np.bincount(row[counted], weights[place[counted]], len(p))
-        return asked[["x", "y"]].assign(n=asked.n + n.astype("int64"))
+    """Add the rows of a tile's places within a distance of each position (x, y, n) to its n.
 
+    Positions that lie together go through the tree as one box, and then meet the places near the circles' edges.
+    """
+    weights, inside, outside = found.rows.n.to_numpy(float), _inside(radius_m), radius_m + 0.001
     p = in_space(asked.x, asked.y)
-    return pd.concat(_in_parts(search, asked, p, np.full(len(p), radius_m + 0.001), found.levels, inside))
+    order, ends, levels = halved(p, np.ones(len(p), int), TOGETHER)
+    asked, p, boxes = asked.iloc[order], p[order], levels[-1]
+    half = (boxes.high - boxes.low) / 2
+    middle = boxes.low + half
+    n, room = np.zeros(len(p)), np.empty(PAIRS)
+
+    def count(a: int, b: int, place: np.ndarray, centre: np.ndarray) -> None:
+        """Count some places for the positions from a to b; squares of distances come from one product."""
+        at, to = p[a:b] - centre, found.at[place] - centre
+        own, other = (at * at).sum(1)[:, None], (to * to).sum(1)
+        square = room[:len(at) * len(to)].reshape(len(at), len(to))
+        np.matmul(np.c_[-2 * at, np.ones(len(at))], np.c_[to, other].T, out=square)
+        # what rounding may do to a square
+        blur = 1e-14 * (own.max() + other.max())
+        counted = square <= inside * abs(inside) - blur - own
+        doubtful = square <= outside ** 2 + blur - own
+        # only places within the curvature's effect of the edge are measured along the ellipsoid
+        if np.count_nonzero(doubtful) > np.count_nonzero(counted):
+            row, k = np.nonzero(doubtful != counted)
+            counted[row, k] = found.way(asked, a + row, place[k]) <= radius_m
+        n[a:b] += counted @ weights[place]
+
+    for s in range(0, len(middle), 100):
+        some = slice(s, s + 100)
+        box, leaf, whole = leaves_within(found.levels, middle[some], np.full(len(middle[some]), outside), inside,
+                                         half[some])
+        first = np.searchsorted(box, np.arange(len(whole) + 1))
+        for k, rows in enumerate(whole):
+            a, b = ends[s + k], ends[s + k + 1]
+            n[a:b] += rows
+            _, place = members(box[first[k]:first[k + 1]], leaf[first[k]:first[k + 1]], found.ends)
+            step = PAIRS // (b - a)
+            for t in range(0, len(place), step):
+                count(a, b, place[t:t + step], middle[s + k])
+    return asked[["x", "y"]].assign(n=asked.n + n.astype("int64"))
 
 
 def _by_tile(positions: DataFrame, found: DataFrame, answer: Callable, columns: str,
@@ -198,7 +226,7 @@ def _by_tile(positions: DataFrame, found: DataFrame, answer: Callable, columns:
         for rows in batches:
             tile = leaf_near(areas, in_space(rows.x, rows.y))
             row, part = members(np.arange(len(rows)), tile, np.append(first, parts.sum()))
-            yield rows.iloc[row].assign(part=part).astype({"pid": object})
+            yield rows.iloc[row].assign(part=part).astype({c: object for c in rows if c == "pid"})
 
     def spread(batches):
         for rows in sent(batches):
@@ -207,11 +235,12 @@ def _by_tile(positions: DataFrame, found: DataFrame, answer: Callable, columns:
 
     def both(places_of, asked):
         if not len(asked) or not len(places_of):
-            return pd.DataFrame({c.split()[0]: [] for c in columns.split(", ")})
+            return pd.DataFrame(columns=[c.split()[0] for c in columns.split(", ")], dtype=object)
         return answer(Search.of(places_of), asked)
 
     asked = positions.mapInPandas(spread, schema)
-    answers = found.mapInPandas(dealt, "x double, y double, pid string, n long, part long").groupBy("part").cogroup(
+    fields = ", ".join(f"{name} {kind}" for name, kind in found.dtypes)
+    answers = found.mapInPandas(dealt, f"{fields}, part long").groupBy("part").cogroup(
         asked.where("tile >= 0").groupBy("tile")).applyInPandas(both, columns)
     return answers if radius_m is None else answers.union(asked.where("tile < 0").select("x", "y", "n"))
 
@@ -237,7 +266,8 @@ def counts_within(positions: DataFrame, found: DataFrame, radius_m: float) -> Da
     `radius_m` is at most 1,000 km.
     """
     columns = "x double, y double, n long"
-    rows = _by_tile(positions, found, lambda search, asked: _counts_in(search, asked, radius_m), columns, radius_m)
+    rows = _by_tile(positions, found.select("x", "y", "n"), lambda search, asked: _counts_in(search, asked, radius_m),
+                    columns, radius_m)
     if rows is None:
         return positions.sparkSession.createDataFrame([], columns)
     return rows.groupBy("x", "y").agg(F.sum("n").alias("n"))

@@ -1,6 +1,7 @@
 """Nearest addresses and catchments against comparing every position with every address."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from terraloom.functions.geodesy import vincenty_np
@@ -69,3 +70,33 @@ def test_addresses_within_a_distance_across_many_tiles(tables, radius, monkeypat
     monkeypatch.setattr(nearest, "PLACES_PER_TILE", 40)
     monkeypatch.setattr(nearest, "POSITIONS_PER_TASK", 1)
     test_addresses_within_a_distance(tables, radius)
+
+
+def test_positions_of_one_town_share_their_search(monkeypatch):
+    rng = np.random.default_rng(8)
+    town, asked = (pd.DataFrame({"x": rng.normal(151, .04, k), "y": rng.normal(-33, .04, k)}) for k in (4000, 600))
+    town["n"] = rng.integers(1, 4, len(town))
+    asked["n"] = 7
+    walked, leaves_within = [], nearest.leaves_within
+
+    def counted(levels, p, *rest):
+        walked.append(len(p))
+        return leaves_within(levels, p, *rest)
+
+    monkeypatch.setattr(nearest, "leaves_within", counted)
+    found = nearest._counts_in(nearest.Search.of(town), asked, 5000.0)
+    want = [7 + town.n[vincenty_np(np.full(len(town), x), np.full(len(town), y), town.x, town.y) <= 5000].sum()
+            for x, y in zip(found.x, found.y)]
+    assert found.n.tolist() == want and len(found) == len(asked)
+    assert sum(walked) <= len(asked) / 16
+
+
+def test_places_at_the_edge_are_measured_along_the_ellipsoid():
+    rng = np.random.default_rng(9)
+    places = pd.DataFrame({"x": rng.normal(151, .04, 300), "y": rng.normal(-33, .04, 300), "n": 1})
+    search = nearest.Search.of(places)
+    # a radius that ends exactly at one of the places
+    for k in range(0, 300, 30):
+        ways = vincenty_np(np.full(300, 151.0), np.full(300, -33.0), search.rows.x, search.rows.y)
+        found = nearest._counts_in(search, pd.DataFrame({"x": [151.0], "y": [-33.0], "n": [0]}), float(ways[k]))
+        assert found.n.tolist() == [(ways <= ways[k]).sum()]
